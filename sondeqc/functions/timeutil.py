@@ -48,6 +48,11 @@ def diff_micros(start, end) -> Column:
     return F.timestamp_diff("MICROSECOND", _c(start), _c(end))
 
 
+def epoch_seconds(col) -> Column:
+    """Seconds since 1970-01-01 00:00 of an NTZ instant (no zone involved)."""
+    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _c(col))
+
+
 def utc_offset_minutes(ts_utc, zone: str = DEFAULT_ZONE) -> Column:
     """Civil minus UTC at the instant, in minutes (-420 for PDT)."""
     c = _c(ts_utc)

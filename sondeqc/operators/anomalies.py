@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from sondeqc.functions import DEFAULT_ZONE, civil_date
 from sondeqc.operators.readings import K
-from sondeqc.session import bounded_broadcast
 
 ANOMALY_LIMITS = ["AnomDiel", "AnomMax", "AnomMin", "AnomMnL", "AnomMnH"]
 
@@ -49,7 +48,7 @@ def anomaly_expr(limits_prefix: str = "") -> Column:
 
 def flag_anomalies(daily: DataFrame, criteria: DataFrame) -> DataFrame:
     """Anomaly flag per day row (``daily_*`` columns) from the parameter's anomaly limits."""
-    crit = bounded_broadcast(criteria.select("parameter", *ANOMALY_LIMITS))
+    crit = criteria.select("parameter", *ANOMALY_LIMITS)
     df = daily.join(crit, "parameter", "left")
     flag = F.when(F.col("n") == 0, F.lit(None).cast("boolean")).otherwise(anomaly_expr()) \
         if "n" in daily.columns else anomaly_expr()

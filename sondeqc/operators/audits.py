@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from sondeqc.functions import DEFAULT_ZONE, civil_date, ladder
 from sondeqc.operators.asof import nearest, neighbors
 from sondeqc.operators.readings import K
-from sondeqc.session import bounded_broadcast
 
 #: Mean audit/logger value above which turbidity is compared relatively.
 TURBIDITY_SWITCH = 20.0
@@ -70,8 +69,8 @@ def audit_difference(matched: DataFrame, criteria: DataFrame,
     ``|a-l|``. No criteria gives null difference and method. Adds the
     precision limits of the method used (``lim_A``, ``lim_B``).
     """
-    crit = bounded_broadcast(criteria.select("parameter", F.col("method").alias("_cm"), "abs_prec_A",
-                                             "abs_prec_B", "per_prec_A", "per_prec_B"))
+    crit = criteria.select("parameter", F.col("method").alias("_cm"), "abs_prec_A", "abs_prec_B", "per_prec_A",
+                           "per_prec_B")
     df = matched.join(crit, "parameter", "left")
     a = F.col("audit_value")
     l = F.coalesce(F.col("logger_value"), F.col("matched_value"))

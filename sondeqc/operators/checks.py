@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from sondeqc.functions import ladder
 from sondeqc.operators.asof import nearest, neighbors
 from sondeqc.operators.readings import K
-from sondeqc.session import bounded_broadcast
 
 #: Parameters whose checks are graded on the relative difference.
 RELATIVE_CHECK_PARAMETERS = ("TURB", "COND", "Q")
@@ -37,7 +36,7 @@ def grade_checks(checks: DataFrame, criteria: DataFrame,
     against ten times the limits when ``e = 0``. Others: ``|l-e|``. A null
     difference or null limits give E.
     """
-    crit = bounded_broadcast(criteria.select("parameter", "acc_A", "acc_B"))
+    crit = criteria.select("parameter", "acc_A", "acc_B")
     df = checks.join(crit, "parameter", "left")
     e, l = F.col("expected_result"), F.col("logger_result")
     absdiff = F.abs(l - e)

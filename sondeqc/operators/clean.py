@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from sondeqc.functions import (DEFAULT_ZONE, blank_to_null, civil_to_utc, combine_date_time, nan_to_null,
                                normalize_id)
-from sondeqc.session import bounded_broadcast
 
 
 def parameter_codes(parameters: DataFrame) -> DataFrame:
@@ -25,7 +24,7 @@ def parameter_codes(parameters: DataFrame) -> DataFrame:
 def with_canonical_parameter(df: DataFrame, parameters: DataFrame, raw_col: str = "parameter",
                              out_col: str = "code") -> DataFrame:
     """Left-join the official code of ``raw_col`` (case and surrounding space ignored)."""
-    codes = bounded_broadcast(parameter_codes(parameters))
+    codes = parameter_codes(parameters)
     return (df.withColumn("code_key", F.upper(F.trim(raw_col)))
             .join(codes, "code_key", "left").drop("code_key")
             .withColumnRenamed("code", out_col))
@@ -133,3 +132,27 @@ def collapse_criteria(criteria: DataFrame) -> DataFrame:
     return out.select("parameter", method.alias("method"), "abs_prec_A", "abs_prec_B", "per_prec_A",
                       "per_prec_B", F.col("acc.acc_A").alias("acc_A"), F.col("acc.acc_B").alias("acc_B"),
                       "anom.*")
+
+
+#: Reference SQL (DuckDB) of the cleaned site rows, over the raw ``site_sheet`` table.
+CLEAN_SITES_SQL = """
+SELECT submission_id, row_no,
+       nullif(trim(split_part(logger_id, '.', 1)), '') AS logger_id,
+       nullif(trim(split_part(station_id, '.', 1)), '') AS station_id,
+       station_description AS description,
+       nullif(trim(deploy_depth), '') AS depth,
+       comments AS site_comment
+FROM site_sheet
+WHERE nullif(trim(split_part(logger_id, '.', 1)), '') IS NOT NULL
+"""
+
+#: Reference SQL (DuckDB) of raw parameter spellings and their official codes.
+CANONICAL_PARAMETER_SQL = """
+WITH raw AS (
+  SELECT DISTINCT 'field_audits' AS source, parameter AS raw_parameter FROM field_audits
+  UNION
+  SELECT DISTINCT 'calibration_checks', parameter FROM calibration_checks
+)
+SELECT r.source, r.raw_parameter, p.charid AS code
+FROM raw r LEFT JOIN parameter_info p ON upper(trim(r.raw_parameter)) = upper(trim(p.charid))
+"""

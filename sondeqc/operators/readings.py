@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from sondeqc.functions import (DEFAULT_ZONE, add_minutes, blank_to_null, civil_to_utc, combine_date_time,
                                normalize_id, spans_offset_change)
 from sondeqc.operators.clean import parameter_codes
-from sondeqc.session import bounded_broadcast
 
 K = ["submission_id", "logger_id", "parameter"]
 
@@ -40,7 +39,7 @@ def unpivot_parameters(sheets: DataFrame, parameters: DataFrame) -> DataFrame:
                           combine_date_time(F.col("reading_date"), F.col("reading_time")).alias("wall_ts"),
                           F.inline(F.array(*entries)))
             .where(F.col("value").isNotNull() & ~F.isnan("value") & F.col("wall_ts").isNotNull()))
-    codes = bounded_broadcast(parameter_codes(parameters))
+    codes = parameter_codes(parameters)
     return (long.join(codes, "code_key")
             .select("submission_id", "logger_id", F.col("code").alias("parameter"), "seq", "wall_ts", "value",
                     F.upper(blank_to_null("dql")).alias("submitted_grade")))
@@ -79,3 +78,27 @@ def fahrenheit_to_celsius(col) -> F.Column:
     """``floor(((f - 32) * (5/9)) / 0.01) * 0.01`` in double arithmetic, in that order."""
     c = F.col(col) if isinstance(col, str) else col
     return F.floor(((c - F.lit(32.0)) * (F.lit(5.0) / F.lit(9.0))) / F.lit(0.01)).cast("double") * F.lit(0.01)
+
+
+#: Reference SQL (DuckDB) of the long readings: one branch per sheet parameter column pair.
+UNPIVOT_PARAMETERS_SQL = """
+WITH long AS (
+  {branches}
+)
+SELECT l.submission_id, l.logger_id, p.charid AS parameter, l.seq, l.wall_ts, l.value,
+       upper(nullif(trim(l.dql), '')) AS submitted_grade
+FROM long l JOIN parameter_info p ON upper(trim(p.charid)) = l.code_key
+WHERE l.value IS NOT NULL AND NOT isnan(l.value) AND l.wall_ts IS NOT NULL
+""".format(branches="\n  UNION ALL\n  ".join(
+    f"SELECT submission_id, nullif(trim(split_part(logger_id, '.', 1)), '') AS logger_id, row_no AS seq, "
+    f"CAST(reading_date AS TIMESTAMP) + CAST(reading_time AS INTERVAL) AS wall_ts, "
+    f"'{p.upper()}' AS code_key, \"{p}_r\" AS value, \"{p}_DQL\" AS dql FROM logger_sheets"
+    for p in ("DO", "TEMP", "COND", "DOs", "adjDO", "TURB", "Q", "PH")))
+
+#: Reference SQL (DuckDB) of the Fahrenheit conversion of temperature readings.
+FAHRENHEIT_SQL = UNPIVOT_PARAMETERS_SQL.replace(
+    "SELECT l.submission_id, l.logger_id, p.charid AS parameter, l.seq, l.wall_ts, l.value,\n"
+    "       upper(nullif(trim(l.dql), '')) AS submitted_grade",
+    "SELECT l.submission_id, l.logger_id, l.seq, l.value AS fahrenheit,\n"
+    "       floor(((l.value - 32.0) * (5.0 / 9.0)) / 0.01) * 0.01 AS celsius, 'deg C' AS unit"
+).replace("WHERE l.value IS NOT NULL", "WHERE p.charid = 'TEMP' AND l.value IS NOT NULL")

@@ -28,7 +28,6 @@ from sondeqc.operators.clean import (clean_audits, clean_checks, clean_sites, co
 from sondeqc.operators.readings import K, fahrenheit_to_celsius, fix_logger_clock, unpivot_parameters
 from sondeqc.operators.series import list_series, missing_loggers, repeated_loggers
 from sondeqc.operators.spread import audit_anchors, check_anchors, spread_grades
-from sondeqc.session import bounded_broadcast
 from sondeqc.sources.logger_csv import read_logger_csv
 from sondeqc.sources.tables import Inputs
 
@@ -66,6 +65,7 @@ class Graded:
     clocked: DataFrame       # every reading with ts, pos, clock_change
     matches: DataFrame       # match_audits of every audit
     checks: DataFrame        # graded checks with matches
+    detail: DataFrame        # graded readings with intermediate columns (deployed, combined grade)
 
 
 def clean_inputs(inp: Inputs, zone: str = DEFAULT_ZONE) -> Cleaned:
@@ -81,14 +81,30 @@ def clean_inputs(inp: Inputs, zone: str = DEFAULT_ZONE) -> Cleaned:
     )
 
 
-def convert_fahrenheit(c: Cleaned, submissions: list[str], parameter: str = "TEMP") -> Cleaned:
-    """Convert temperature values of the listed submissions to Celsius before grading."""
-    if not submissions:
+def convert_fahrenheit(c: Cleaned, submissions, parameter: str = "TEMP") -> Cleaned:
+    """Convert temperature values of the given submissions to Celsius before grading.
+
+    ``submissions`` is a list of ids or a DataFrame with a ``submission_id``
+    column (joined, so the list may be as long as the data needs).
+    """
+    if submissions is None or (isinstance(submissions, (list, tuple)) and not submissions):
         return c
-    hit = F.col("submission_id").isin(*submissions) & (F.col("parameter") == parameter)
+    if isinstance(submissions, (list, tuple)):
+        flagged = F.col("submission_id").isin(*submissions)
+
+        def mark(df):
+            return df.withColumn("_fahrenheit", flagged)
+    else:
+        ids = submissions.select("submission_id").distinct().withColumn("_fahrenheit", F.lit(True))
+
+        def mark(df):
+            return df.join(ids, "submission_id", "left")
 
     def conv(df, cols):
-        return df.withColumns({x: F.when(hit, fahrenheit_to_celsius(x)).otherwise(F.col(x)) for x in cols})
+        hit = F.coalesce(F.col("_fahrenheit"), F.lit(False)) & (F.col("parameter") == parameter)
+        out = mark(df)
+        return out.withColumns({x: F.when(hit, fahrenheit_to_celsius(x)).otherwise(F.col(x)) for x in cols}) \
+            .drop("_fahrenheit").select(*df.columns)
 
     return Cleaned(readings=conv(c.readings, ["value"]),
                    audits=conv(c.audits, ["audit_value", "logger_value"]),
@@ -173,7 +189,7 @@ def grade(c: Cleaned, zone: str = DEFAULT_ZONE) -> Graded:
     r = r.withColumn("_combined", F.when(F.col("_deployed"), combine_audit_check("audit_grade", "check_grade")))
     r = r.withColumn("grade", apply_submitted("_combined", "submitted_grade"))
     r = with_daily_raw(r, zone)
-    r = r.join(bounded_broadcast(crit.select("parameter", *ANOMALY_LIMITS)), "parameter", "left")
+    r = r.join(crit.select("parameter", *ANOMALY_LIMITS), "parameter", "left")
     mismatch = (F.col("submitted_grade").isNotNull() & F.col("_combined").isNotNull()
                 & (F.col("submitted_grade") != F.col("_combined")))
     r = (r.withColumn("anomaly", F.when(~F.col("_deployed"), F.lit(None).cast("boolean"))
@@ -181,15 +197,15 @@ def grade(c: Cleaned, zone: str = DEFAULT_ZONE) -> Graded:
          .withColumn("grade_mismatch", F.coalesce(mismatch, F.lit(False)))
          .withColumn("comment", F.lit(None).cast("string")))
     graded = r.select(*GRADED_COLUMNS)
+    detail = r.withColumnRenamed("_deployed", "deployed").withColumnRenamed("_combined", "combined_grade")
 
     graded_audits = g_audits.select(*GRADED_AUDIT_COLUMNS)
     return Graded(graded=graded, graded_audits=graded_audits, rejects=rejects, series=series, listed=listed,
-                  clocked=clocked, matches=matches, checks=g_checks)
+                  clocked=clocked, matches=matches, checks=g_checks, detail=detail)
 
 
-def grade_inputs(inp: Inputs, zone: str = DEFAULT_ZONE, fahrenheit_submissions: list[str] | None = None) -> Graded:
+def grade_inputs(inp: Inputs, zone: str = DEFAULT_ZONE, fahrenheit_submissions=None) -> Graded:
     """Clean and grade a folder of workbook-derived tables."""
     c = clean_inputs(inp, zone)
-    if fahrenheit_submissions:
-        c = convert_fahrenheit(c, fahrenheit_submissions)
+    c = convert_fahrenheit(c, fahrenheit_submissions)
     return grade(c, zone)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,19 +30,33 @@ def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS)
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Shared folder for written intermediate tables: ``spark.checkpoint.dir``.
+    """Shared folder for written tables: the session's ``spark.checkpoint.dir``.
 
-    On a cluster this names shared storage. It must be set on the session; the
-    library never falls back to a machine-local folder.
+    On a cluster this must name shared storage and the library never picks a
+    machine-local folder there. Only a ``local[...]`` session without the
+    setting (a single machine) gets a fresh temporary folder of its own.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        d = tempfile.mkdtemp(prefix="sondeqc-")
+        sc.setCheckpointDir(d)
     return d.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the work folder for one run of one job."""
     return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Cuts the lineage at a stage boundary: later plans that read the result
+    several times (self-joins, unions) do not recompute it, and a lost
+    executor re-reads the written table instead of re-running the stage.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -61,3 +61,31 @@ def read_logger_csv(csv_lines: DataFrame, header_lines: int = HEADER_LINES) -> D
                   F.when(F.upper(F.col("_f3")).isin("NA", "NAN", ""), F.lit(None).cast("double"))
                   .otherwise(value).alias("value")))
     return df.where(F.col("wall_ts").isNotNull())
+
+
+#: Reference SQL (DuckDB) of CSV line parsing.
+READ_LOGGER_CSV_SQL = r"""
+WITH f AS (
+  SELECT file_name, line_no,
+         split_part(line, ',', 1) AS f1, split_part(line, ',', 2) AS f2, trim(split_part(line, ',', 3)) AS f3
+  FROM csv_lines WHERE line_no > 2
+), p AS (
+  SELECT *, regexp_extract(f1, '^\s*(\d{1,2})/(\d{1,2})/(\d{2})\s*$', 1) AS mo,
+            regexp_extract(f1, '^\s*(\d{1,2})/(\d{1,2})/(\d{2})\s*$', 2) AS dd,
+            regexp_extract(f1, '^\s*(\d{1,2})/(\d{1,2})/(\d{2})\s*$', 3) AS yy,
+            regexp_extract(f2, '^\s*(\d{1,2}):(\d{2}):(\d{2})\s*$', 1) AS hh,
+            regexp_extract(f2, '^\s*(\d{1,2}):(\d{2}):(\d{2})\s*$', 2) AS mi,
+            regexp_extract(f2, '^\s*(\d{1,2}):(\d{2}):(\d{2})\s*$', 3) AS ss
+  FROM f
+), t AS (
+  SELECT file_name, line_no, f3,
+         try_cast(make_date(CASE WHEN CAST(yy AS INT) >= 69 THEN 1900 ELSE 2000 END + CAST(yy AS INT),
+                            CAST(mo AS INT), CAST(dd AS INT)) AS TIMESTAMP) AS d,
+         CAST(hh AS INT) * 3600 + CAST(mi AS INT) * 60 + CAST(ss AS INT) AS secs
+  FROM p WHERE mo <> '' AND hh <> '' AND CAST(hh AS INT) < 24 AND CAST(mi AS INT) < 60 AND CAST(ss AS INT) < 60
+)
+SELECT file_name, line_no AS seq, nullif(trim(split_part(split_part(file_name, '_', 1), '.', 1)), '') AS logger_id,
+       d + to_seconds(secs) AS wall_ts,
+       CASE WHEN upper(f3) IN ('NA', 'NAN', '') THEN NULL ELSE try_cast(f3 AS DOUBLE) END AS value
+FROM t WHERE d IS NOT NULL
+"""

@@ -11,6 +11,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from sondeqc.session import bounded_broadcast
+
 S, D, L, TS, DT = T.StringType(), T.DoubleType(), T.LongType(), T.TimestampNTZType(), T.DateType()
 
 # Parameter columns of a logger sheet, in sheet order: value ``<P>_r`` and submitted grade ``<P>_DQL``.
@@ -49,6 +51,10 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+#: Fixed-size lookup tables: broadcast when their row count is within the bound.
+LOOKUPS = ("qc_criteria", "parameter_info", "wq_standards")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -64,9 +70,13 @@ class Inputs:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.folder, name)
+            self._cache[name] = self.prepare(name, read_table(self.spark, self.folder, name))
         return self._cache[name]
 
+    def prepare(self, name: str, df: DataFrame) -> DataFrame:
+        """Hook applied once to each table as it is first read."""
+        return bounded_broadcast(df) if name in LOOKUPS else df
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return self.table(name)
