@@ -112,7 +112,7 @@ def audit_results(activities: DataFrame, parameters: DataFrame, zone: str = DEFA
     rid = F.concat_ws("-", "submission_id", "station_id", "logger_id", _audit_at(zone), "parameter", F.lit("FQMDL"))
     return a.select(rid.alias("result_id"), "activity_id", "parameter", F.col("audit_value").alias("result"), "unit",
                     "method", F.lit("Actual").alias("result_type"), F.col("grade").alias("dql"),
-                    F.lit("Final").alias("status"), "comment", "start_ts", "station_id", "logger_id")
+                    F.lit("Final").alias("status"), "comment", "start_ts", "submission_id", "station_id", "logger_id")
 
 
 AUDIT_RESULT_COLUMNS = ["result_id", "activity_id", "parameter", "result", "unit", "method", "result_type", "dql",

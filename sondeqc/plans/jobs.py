@@ -107,7 +107,7 @@ def transfer_job(spark: SparkSession, store: str, src: str = "DO", dst: str = "D
     """Copy source oxygen grades to the destination series in the store (idempotent)."""
     graded_path = _path(store, GRADED)
     graded = read_store(spark, graded_path)
-    moved = ed.transfer_grades(graded, src, dst)
+    moved = materialize(ed.transfer_grades(graded, src, dst))
     subs = moved.select("submission_id").distinct()
     whole = graded.join(subs, "submission_id", "left_semi")
     out = materialize(ed.replace_series(whole, moved.select(*graded.columns)))
