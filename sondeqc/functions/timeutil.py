@@ -113,23 +113,22 @@ def format_hm(col) -> Column:
 
 
 def parse_clock_seconds(col) -> Column:
-    """Seconds after midnight of ``H:MM``, ``HH:MM`` or ``HH:MM:SS`` text; null otherwise."""
-    pattern = r"^\s*(\d{1,2}):(\d{2})(?::(\d{2}))?\s*$"
-    c = _c(col)
-    ok = c.rlike(pattern)
-    h = F.regexp_extract(c, pattern, 1).cast("int")
-    m = F.regexp_extract(c, pattern, 2).cast("int")
-    s_txt = F.regexp_extract(c, pattern, 3)
-    s = F.when(s_txt == "", F.lit(0)).otherwise(s_txt.cast("int"))
-    valid = ok & (h < 24) & (m < 60) & (s < 60)
-    return F.when(valid, h * 3600 + m * 60 + s)
+    """Seconds after midnight of ``H:MM``, ``HH:MM`` or ``HH:MM:SS`` text; null otherwise.
+
+    One pattern test per value, then a split: cheap enough for every reading.
+    """
+    c = F.trim(_c(col))
+    ok = c.rlike(r"^([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d)?$")
+    parts = F.split(c, ":")
+    secs = (F.get(parts, 0).cast("int") * 3600 + F.get(parts, 1).cast("int") * 60
+            + F.coalesce(F.get(parts, 2).cast("int"), F.lit(0)))
+    return F.when(ok, secs)
 
 
 def combine_date_time(date_col, time_col) -> Column:
     """Civil (or logger-clock) wall time from a date and a time-of-day text."""
-    secs = parse_clock_seconds(time_col)
-    return F.when(secs.isNotNull() & _c(date_col).isNotNull(),
-                  add_seconds(_c(date_col).cast("timestamp_ntz"), secs))
+    d = _c(date_col)
+    return add_seconds(d.cast("timestamp_ntz"), parse_clock_seconds(time_col))
 
 
 def spans_offset_change(first_ts, last_ts, zone: str = DEFAULT_ZONE) -> Column:

@@ -34,11 +34,14 @@ def unpivot_parameters(sheets: DataFrame, parameters: DataFrame) -> DataFrame:
     entries = [F.struct(F.lit(key).alias("code_key"), F.col(col).cast("double").alias("value"),
                         (F.col(grades[key]) if key in grades else F.lit(None).cast("string")).alias("dql"))
                for key, col in values.items()]
-    long = (sheets.select("submission_id", normalize_id("logger_id").alias("logger_id"),
-                          F.col("row_no").alias("seq"),
-                          combine_date_time(F.col("reading_date"), F.col("reading_time")).alias("wall_ts"),
-                          F.inline(F.array(*entries)))
-            .where(F.col("value").isNotNull() & ~F.isnan("value") & F.col("wall_ts").isNotNull()))
+    # the wall clock is parsed once per sheet row, before the row fans out to parameters
+    wide = sheets.select("submission_id", normalize_id("logger_id").alias("logger_id"),
+                         F.col("row_no").alias("seq"),
+                         combine_date_time(F.col("reading_date"), F.col("reading_time")).alias("wall_ts"),
+                         *sorted(set(values.values()) | set(grades.values())))
+    long = (wide.where(F.col("wall_ts").isNotNull())
+            .select("submission_id", "logger_id", "seq", "wall_ts", F.inline(F.array(*entries)))
+            .where(F.col("value").isNotNull() & ~F.isnan("value")))
     codes = parameter_codes(parameters)
     return (long.join(codes, "code_key")
             .select("submission_id", "logger_id", F.col("code").alias("parameter"), "seq", "wall_ts", "value",

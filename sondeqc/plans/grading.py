@@ -28,6 +28,7 @@ from sondeqc.operators.clean import (clean_audits, clean_checks, clean_sites, co
 from sondeqc.operators.readings import K, fahrenheit_to_celsius, fix_logger_clock, unpivot_parameters
 from sondeqc.operators.series import list_series, missing_loggers, repeated_loggers
 from sondeqc.operators.spread import audit_anchors, check_anchors, spread_grades
+from sondeqc.session import materialize
 from sondeqc.sources.logger_csv import read_logger_csv
 from sondeqc.sources.tables import Inputs
 
@@ -135,7 +136,7 @@ def csv_cleaned(inp: Inputs, zone: str = DEFAULT_ZONE, parameter: str = "TEMP")
 
 def grade(c: Cleaned, zone: str = DEFAULT_ZONE) -> Graded:
     """Grade every gradable series of the cleaned inputs."""
-    clocked = fix_logger_clock(c.readings, zone)
+    clocked = materialize(fix_logger_clock(c.readings, zone), "readings")
     roles = label_audit_roles(c.audits, zone)
     listed = list_series(c.audits, clocked)
     matches = match_audits(roles, clocked)

@@ -51,12 +51,14 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared work folder and continue from it.
 
     Cuts the lineage at a stage boundary: later plans that read the result
-    several times (self-joins, unions) do not recompute it, and a lost
-    executor re-reads the written table instead of re-running the stage.
+    several times (self-joins, unions) do not recompute it, a lost executor
+    re-reads the written table instead of re-running the stage, and the
+    optimizer plans later stages from the written file statistics.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_run_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

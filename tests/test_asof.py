@@ -52,7 +52,9 @@ def _brute(readings, t):
     lt = [x for _, x in readings if x < t]
     ge = [x for _, x in readings if x >= t]
     gt = [x for _, x in readings if x > t]
-    pick = lambda xs, f: (first_at(f(xs)), f(xs)) if xs else None
+
+    def pick(xs, f):
+        return (first_at(f(xs)), f(xs)) if xs else None
     return {"prev_le": pick(le, max), "prev_lt": pick(lt, max), "next_ge": pick(ge, min), "next_gt": pick(gt, min)}
 
 
