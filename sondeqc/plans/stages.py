@@ -189,8 +189,10 @@ class Stages:
 
     @cached_property
     def audit_upload(self) -> DataFrame:
-        return pub.audit_upload(self.audit_results, self.audit_activities, self.o.project, self.o.station_suffix,
-                                self.o.zone)
+        # repeated audit rows give identical activities and results: publish each once
+        results = self.audit_results.select(*pub.AUDIT_RESULT_COLUMNS).distinct()
+        activities = self.audit_activities.select(*pub.AUDIT_ACTIVITY_COLUMNS).distinct()
+        return pub.audit_upload(results, activities, self.o.project, self.o.station_suffix, self.o.zone)
 
     @cached_property
     def daily_upload(self) -> DataFrame:
