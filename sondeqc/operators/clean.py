@@ -156,3 +156,43 @@ WITH raw AS (
 SELECT r.source, r.raw_parameter, p.charid AS code
 FROM raw r LEFT JOIN parameter_info p ON upper(trim(r.raw_parameter)) = upper(trim(p.charid))
 """
+
+#: DuckDB expression of civil ``{c}`` in America/Los_Angeles as a UTC timestamp: an ambiguous
+#: autumn time takes the earlier (daylight) instant, a spring-gap time moves forward one hour.
+_CIVIL_TO_UTC_SQL = (
+    "CASE WHEN timezone('America/Los_Angeles', timezone('UTC', {c} + INTERVAL 7 HOUR)) = {c} "
+    "THEN {c} + INTERVAL 7 HOUR ELSE timezone('UTC', timezone('America/Los_Angeles', {c})) END")
+
+#: Reference SQL (DuckDB) of the cleaned field audits, over the raw ``field_audits`` table.
+CLEAN_AUDITS_SQL = """
+WITH a AS (
+  SELECT *, nullif(trim(split_part(logger_id, '.', 1)), '') AS lid,
+         CAST(audit_date AS TIMESTAMP) + CAST(trim(audit_time) AS INTERVAL) AS civil
+  FROM field_audits
+  WHERE regexp_full_match(trim(audit_time), '([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?')
+)
+SELECT a.submission_id, a.row_no, a.lid AS logger_id, p.charid AS parameter,
+       {utc} AS audit_ts,
+       CASE WHEN isnan(audit_result) THEN NULL ELSE audit_result END AS audit_value,
+       CASE WHEN isnan(logger_result) THEN NULL ELSE logger_result END AS logger_value,
+       a.comments AS comment
+FROM a JOIN parameter_info p ON upper(trim(a.parameter)) = upper(trim(p.charid))
+WHERE a.lid IS NOT NULL AND a.audit_date IS NOT NULL
+""".format(utc=_CIVIL_TO_UTC_SQL.format(c="a.civil"))
+
+#: Reference SQL (DuckDB) of the cleaned calibration checks, over the raw ``calibration_checks`` table.
+CLEAN_CHECKS_SQL = """
+WITH c AS (
+  SELECT *, nullif(trim(split_part(logger_id, '.', 1)), '') AS lid,
+         CAST(date_time AS TIMESTAMP) AS civil
+  FROM calibration_checks
+)
+SELECT c.submission_id, c.row_no, c.lid AS logger_id, p.charid AS parameter,
+       {utc} AS check_ts,
+       c.expected_result,
+       CASE WHEN isnan(c.logger_result) THEN NULL ELSE c.logger_result END AS logger_result,
+       c.dql, c.comments
+FROM c JOIN parameter_info p ON upper(trim(c.parameter)) = upper(trim(p.charid))
+WHERE c.lid IS NOT NULL AND c.date_time IS NOT NULL
+  AND c.expected_result IS NOT NULL AND NOT isnan(c.expected_result)
+""".format(utc=_CIVIL_TO_UTC_SQL.format(c="c.civil"))
