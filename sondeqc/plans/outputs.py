@@ -351,6 +351,16 @@ def deployment_stats(spark, folder) -> DataFrame:
     return stages(spark, folder).deployments
 
 
+def lookback_deployment_stats(spark, folder) -> DataFrame:
+    """Deployment statistics of each sufficient series over its stitched rows.
+
+    Rows of earlier submissions at the same station are stitched in first, then
+    only those between the first and last graded reading of the current series
+    count, so a deployment cut across two deliveries is summarized whole.
+    """
+    return stages(spark, folder).lookback_deployments
+
+
 def deployment_percentiles(spark, folder) -> DataFrame:
     """Linearly interpolated percentiles of each sufficient series' valid values."""
     return stages(spark, folder).deployments.select(*_k(*[f"p{q:02d}" for q in st.PERCENTILES]))
