@@ -28,6 +28,8 @@ def neighbors(readings: DataFrame, probes: DataFrame, probe_key: str, probe_ts:
     ``readings`` needs ``K, pos, ts, value, first_at_ts``; ``probes`` needs
     ``K, probe_key, probe_ts``. Probes of series without readings get nulls.
     """
+    # only series with a probe are sorted; the semi-join is keyed like the window below
+    readings = readings.join(probes.select(*K).distinct(), K, "left_semi")
     r = readings.select(
         *K, F.col("ts").alias("_t"), F.lit(1).alias("_tie"), F.lit(None).cast("string").alias("_probe"),
         F.when(F.col("first_at_ts"), F.struct(F.col("pos").cast("long").alias("pos"), "ts",

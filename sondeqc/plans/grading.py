@@ -139,7 +139,9 @@ def grade(c: Cleaned, zone: str = DEFAULT_ZONE) -> Graded:
     clocked = materialize(fix_logger_clock(c.readings, zone), "readings")
     roles = label_audit_roles(c.audits, zone)
     listed = list_series(c.audits, clocked)
-    matches = match_audits(roles, clocked)
+    # one row per audit, but found by sorting every reading: written once, since the
+    # graded readings, graded audits and rejects each read it
+    matches = materialize(match_audits(roles, clocked), "matches")
 
     # --- rejects and the set of gradable series
     has = listed.where("has_readings").select(*K)
@@ -166,9 +168,9 @@ def grade(c: Cleaned, zone: str = DEFAULT_ZONE) -> Graded:
     site_one = (c.sites.groupBy("submission_id", "logger_id")
                 .agg(F.count(F.lit(1)).alias("_n"), F.first("station_id").alias("station_id"))
                 .where(F.col("_n") == 1).drop("_n"))
-    series = (listed.where(F.col("has_readings") & (F.col("n_audits") >= 2)).select(*K)
-              .join(site_one, ["submission_id", "logger_id"])
-              .join(no_side.select(*K).distinct(), K, "left_anti"))
+    series = materialize(listed.where(F.col("has_readings") & (F.col("n_audits") >= 2)).select(*K)
+                         .join(site_one, ["submission_id", "logger_id"])
+                         .join(no_side.select(*K).distinct(), K, "left_anti"), "series")
 
     # --- audits
     crit = c.criteria
