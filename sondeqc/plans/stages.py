@@ -109,7 +109,8 @@ class Stages:
     # ---------------------------------------------------------------- statistics
     @cached_property
     def screen(self) -> DataFrame:
-        return st.sufficient_series(self.reviewed)
+        """One row per series; read by the statistics, the audit publication and the series counts."""
+        return self._keep(st.sufficient_series(self.reviewed))
 
     @cached_property
     def sufficient(self) -> DataFrame:
@@ -133,8 +134,12 @@ class Stages:
 
     @cached_property
     def summary(self) -> DataFrame:
-        """Daily summary rows of sufficient series with moving averages and site attributes."""
-        return st.daily_summary(self.daily, self.moving, self.cleaned.sites)
+        """Daily summary rows of sufficient series with moving averages and site attributes.
+
+        One row per series-day, written once: the daily table, activities,
+        results and groups are all built from it.
+        """
+        return self._keep(st.daily_summary(self.daily, self.moving, self.cleaned.sites))
 
     @cached_property
     def deployments(self) -> DataFrame:
@@ -176,7 +181,8 @@ class Stages:
 
     @cached_property
     def split(self) -> DataFrame:
-        return pub.split_duplicate_readings(self.reviewed, self.cleaned.sites, self.o.project)
+        """Readings marked kept or repeated; written once for the three upload files built from it."""
+        return self._keep(pub.split_duplicate_readings(self.reviewed, self.cleaned.sites, self.o.project))
 
     @cached_property
     def continuous_upload(self) -> DataFrame:
