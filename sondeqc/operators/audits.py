@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sondeqc.functions import DEFAULT_ZONE, civil_date, ladder
 from sondeqc.operators.asof import nearest, neighbors
+from sondeqc.operators.clean import CLEAN_AUDITS_SQL
 from sondeqc.operators.readings import K
 
 #: Mean audit/logger value above which turbidity is compared relatively.
@@ -98,3 +99,21 @@ def audit_difference(matched: DataFrame, criteria: DataFrame,
 def grade_audits(differences: DataFrame) -> DataFrame:
     """E for a null difference, else A/B/C against the strict precision limits (infinity is C)."""
     return differences.withColumn("grade", ladder("difference", "lim_A", "lim_B"))
+
+
+#: Reference SQL (DuckDB) of audit roles, over the raw ``field_audits`` and ``parameter_info`` tables.
+LABEL_AUDIT_ROLES_SQL = """
+WITH a AS ({clean}),
+r AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY submission_id, logger_id, parameter ORDER BY audit_ts, row_no) AS audit_no,
+         count(*) OVER (PARTITION BY submission_id, logger_id, parameter) AS n,
+         first_value(audit_ts) OVER (PARTITION BY submission_id, logger_id, parameter
+                                     ORDER BY audit_ts, row_no) AS first_ts
+  FROM a
+)
+SELECT submission_id, row_no, logger_id, parameter, audit_no,
+       CASE WHEN audit_no = 1 THEN 'deploy' WHEN audit_no = n THEN 'retrieve' ELSE 'middle' END AS role,
+       CAST(timezone('America/Los_Angeles', timezone('UTC', first_ts)) AS DATE) AS deploy_date
+FROM r
+""".format(clean=CLEAN_AUDITS_SQL)
