@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sondeqc.llm.words import Words, chunks, mix, ngram_hashes, signed, words
+from sondeqc.llm.words import Words, chunks, mix, ngram_hashes, sequence_hashes, signed, words
 
 WINDOW = 20
 SEED = 8
@@ -30,20 +30,6 @@ SEGMENT = "seed long, path long, doc_id long, start int, n int, source_id long,
 SPAN = "doc_id long, start int, n int, source_id long, source_start int"
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of an odd number modulo 2^64, and their inverses."""
-    up, down = np.full(n, _ODD, np.uint64), np.full(n, pow(_ODD, -1, 1 << 64), np.uint64)
-    up[:1] = down[:1] = 1
-    return np.cumprod(up), np.cumprod(down)
-
-
-def _sequence_hashes(h: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each run of word hashes ``h[start:end]``, equal for equal runs anywhere."""
-    up, down = _powers(len(h) + 1)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(h * up[:-1])])
-    return mix((sums[ends] - sums[starts]) * down[starts])
-
-
 def _segments(found: Words, ids: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Seed, path hash, document, first word and number of windows of every segment of a chunk."""
     one, two = found.hashes(1), found.hashes(2)
@@ -68,7 +54,7 @@ def _segments(found: Words, ids: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]
             continue
         stop = np.concatenate([np.flatnonzero(new | ~whole), [n]])
         length = stop[np.searchsorted(stop, begin, side="right")] - begin
-        path = _sequence_hashes(g, begin, begin + length + WINDOW - 1)
+        path = sequence_hashes(g, begin, begin + length + WINDOW - 1)
         yield seeds[where[begin]], path, ids[row[begin]], begin + at - found.first[row[begin]], length
 
 
@@ -155,7 +141,7 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row, start, n = _pieces(batch, "segments", found)
         at = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
         row = np.repeat(row, n)
-        one, two = (_sequence_hashes(found.hashes(s), at, at + WINDOW) for s in (3, 4))
+        one, two = (sequence_hashes(found.hashes(s), at, at + WINDOW) for s in (3, 4))
         yield pa.RecordBatch.from_arrays([
             pa.array(signed(one)), pa.array(signed(two)), batch.column("doc_id").take(pa.array(row)),
             pa.array((at - found.first[row]).astype(np.int32)),

@@ -21,6 +21,7 @@ WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[32, *range(9, 14)]] = True
 
 _U = np.uint64
+_ODD = 0x9E3779B97F4A7C15
 _LOW_BYTES = np.array([(1 << (8 * i)) - 1 for i in range(9)], np.uint64)
 _LONG_WORD = 256
 
@@ -46,6 +47,7 @@ class Words:
     ends: np.ndarray
     row: np.ndarray
     first: np.ndarray  # index of each row's first word, with the number of words at the end
+    bounds: np.ndarray  # where each row's bytes begin, with the number of bytes at the end
 
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
@@ -96,7 +98,7 @@ def words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, fold: np.ndarra
     ends = np.flatnonzero(before & (~after | edge))
     first = np.searchsorted(starts, bounds)
     row = np.repeat(np.arange(len(texts)), np.diff(first))
-    return Words(data, starts, ends, row, first)
+    return Words(data, starts, ends, row, first, bounds)
 
 
 def ngram_hashes(h: np.ndarray, n: int) -> np.ndarray:
@@ -110,6 +112,20 @@ def ngram_hashes(h: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of an odd number modulo 2^64, and their inverses."""
+    up, down = np.full(n, _ODD, np.uint64), np.full(n, pow(_ODD, -1, 1 << 64), np.uint64)
+    up[:1] = down[:1] = 1
+    return np.cumprod(up), np.cumprod(down)
+
+
+def sequence_hashes(h: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of word hashes ``h[start:end]``, equal for equal runs anywhere."""
+    up, down = _powers(len(h) + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(h * up[:-1])])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def signed(h: np.ndarray) -> np.ndarray:
     """The same 64 bits as the signed numbers that a Spark ``long`` holds."""
     return np.ascontiguousarray(h, np.uint64).view(np.int64)
