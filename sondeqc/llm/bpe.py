@@ -155,23 +155,33 @@ def _codec(ranks: bytes) -> Codec:
     return Codec(ranks)
 
 
-def round_trip(docs: DataFrame, ranks_file: str) -> DataFrame:
-    """``doc_id``, ``ids`` (little-endian 32-bit numbers, packed) and ``decoded``, the bytes the ids stand for.
-
-    Whole texts are encoded, without special tokens; a null text counts as empty. ``ranks_file`` is read on the
-    Spark driver. A task takes a few megabytes of text at a time.
-    """
+def _coded(docs: DataFrame, ranks_file: str, decoded: bool) -> DataFrame:
     ranks = read_ranks(ranks_file)
+    names = ["doc_id", "ids", "decoded"][: 2 + decoded]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks)
         for batch in chunks(batches):
             ids = codec.encode(batch.column("text").to_pylist())
-            columns = [batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array(codec.decode(ids), pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
+            columns = [batch.column("doc_id"), pa.array(ids, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns + ([pa.array(codec.decode(ids), pa.binary())] if decoded else []), names)
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(run, "doc_id long, ids binary, decoded binary")
+    return rows.mapInArrow(run, "doc_id long, ids binary" + ", decoded binary" * decoded)
+
+
+def encoded(docs: DataFrame, ranks_file: str) -> DataFrame:
+    """``doc_id`` and ``ids`` (little-endian 32-bit numbers, packed) of every row.
+
+    Whole texts are encoded, without special tokens; a null text counts as empty. ``ranks_file`` is read on the
+    Spark driver. A task takes a few megabytes of text at a time.
+    """
+    return _coded(docs, ranks_file, decoded=False)
+
+
+def round_trip(docs: DataFrame, ranks_file: str) -> DataFrame:
+    """As ``encoded``, with ``decoded``: the bytes that the ids stand for."""
+    return _coded(docs, ranks_file, decoded=True)
 
 
 def default_ranks() -> str:
