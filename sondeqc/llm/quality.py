@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from sondeqc.llm.words import _LOW_BYTES, Words, chunks, mix, words
 
 #: Documents that train the scorer, about; the labels' accuracies come from all documents.
-TRAINING_DOCUMENTS = 8_000
+TRAINING_DOCUMENTS = 5_000
 _BITS = 17
 _PASSES, _RATE = 40, 60.0
+_TEXTS = 256  # read at once in training
 
 #: Insults in lower case, in two groups that count as two labellers.
 INSULTS = (("idiot", "moron", "clown", "loser", "scum"), ("trash", "pathetic", "worthless", "disgusting", "stupid"))
@@ -142,11 +143,15 @@ def fit(texts: pa.Array, targets: np.ndarray) -> Scorer:
     Steps are scaled by how unevenly a feature falls to good and bad texts of the sample, so that the many words
     of a single text can't learn it by heart.
     """
-    found = words(texts)
     scorer = Scorer(np.zeros((len(targets), 1 << _BITS)), np.zeros(len(targets)))
-    cell, count = np.unique(found.row * (1 << _BITS) + _features(found), return_counts=True)
-    row, name = cell >> _BITS, cell & ((1 << _BITS) - 1)
-    value = count / np.sqrt(np.maximum(found.counts(), 1))[row]
+    row, name, value = [], [], []
+    for at in range(0, len(texts), _TEXTS):
+        found = words(texts.slice(at, _TEXTS))
+        cell, count = np.unique(found.row * (1 << _BITS) + _features(found), return_counts=True)
+        row.append((cell >> _BITS) + at)
+        name.append(cell & ((1 << _BITS) - 1))
+        value.append(count / np.sqrt(np.maximum(found.counts(), 1))[cell >> _BITS])
+    row, name, value = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (row, name, value))
     names, name, texts_with = np.unique(name, return_inverse=True, return_counts=True)
     use = texts_with[name] > 2  # what two texts hold says nothing about a third
     row, name, value = row[use], name[use], value[use]
