@@ -156,11 +156,10 @@ def transfer_grades(readings: DataFrame, src: str = "DO", dst: str = "DOs") -> D
             .withColumn("copied", c).drop("_sg", "_sc", "occ"))
 
 
-def replace_series(readings: DataFrame, replacement: DataFrame) -> DataFrame:
-    """Readings with the rows of ``replacement`` (same key) swapped in."""
-    cols = readings.columns
-    keep = readings.join(replacement.select(*K, "seq"), K + ["seq"], "left_anti")
-    return keep.unionByName(replacement.select(*cols))
+def replace_series(readings: DataFrame, replacement: DataFrame, parameter: str = "DOs") -> DataFrame:
+    """Readings with all rows of ``parameter`` swapped for ``replacement``, which holds every one of them."""
+    keep = readings.where(F.coalesce(F.col("parameter") != parameter, F.lit(True)))
+    return keep.unionByName(replacement.select(*readings.columns))
 
 
 def check_series_alignment(readings: DataFrame, src: str = "DO", dst: str = "DOs") -> DataFrame:

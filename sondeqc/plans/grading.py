@@ -17,6 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sondeqc.functions import DEFAULT_ZONE, apply_submitted, combine_audit_check
@@ -54,6 +55,7 @@ class Cleaned:
     criteria: DataFrame      # collapse_criteria
     unknown: DataFrame       # unknown_parameter rejects
     csv_readings: DataFrame | None = None
+    sheet_readings: DataFrame | None = None  # where ``readings`` holds another delivery form
 
 
 @dataclass
@@ -113,22 +115,42 @@ def convert_fahrenheit(c: Cleaned, submissions, parameter: str = "TEMP") -> Clea
                    sites=c.sites, criteria=c.criteria, unknown=c.unknown, csv_readings=c.csv_readings)
 
 
+def with_units(graded: DataFrame, parameters: DataFrame, converted: DataFrame, parameter: str = "TEMP") -> DataFrame:
+    """Add ``unit``: degrees Celsius for temperature series of ``converted`` submissions, else the parameter's own."""
+    units = parameters.select(F.col("charid").alias("parameter"), F.col("Unit").alias("_unit"))
+    ids = converted.select("submission_id").distinct().withColumn("_converted", F.lit(True))
+    hit = F.coalesce("_converted", F.lit(False)) & (F.col("parameter") == parameter)
+    return (graded.join(units, "parameter", "left").join(ids, "submission_id", "left")
+            .withColumn("unit", F.when(hit, "deg C").otherwise(F.col("_unit"))).select(*graded.columns, "unit"))
+
+
 def csv_cleaned(inp: Inputs, zone: str = DEFAULT_ZONE, parameter: str = "TEMP") -> tuple[Cleaned, DataFrame]:
     """Cleaned inputs whose readings come from CSV deliveries; also the unmatched-file rejects.
 
     The logger is the file name's first field; the submission is the one whose
-    site sheet lists that logger.
+    site sheet lists that logger. Of several, a file belongs to one: at its station first, then with the first
+    audit nearest to the date in the file name, then by id.
     """
     c = clean_inputs(inp, zone)
     parsed = read_logger_csv(inp.csv_lines)
-    owners = c.sites.select("submission_id", "logger_id").distinct()
-    readings = (parsed.join(owners, "logger_id")
+    owners = c.sites.select("submission_id", "logger_id", "station_id").distinct()
+    began = c.audits.groupBy("submission_id", "logger_id").agg(F.min("audit_ts").alias("_began"))
+    part = F.split(F.regexp_replace("file_name", r"\.csv$", ""), "_")
+    files = parsed.select("file_name", "logger_id").distinct().withColumns(
+        {"_station": F.get(part, 1), "_date": F.try_to_timestamp(F.get(part, 2), F.lit("yyyyMMdd")).cast("timestamp_ntz")})
+    away = F.abs(F.date_diff("_began", "_date"))
+    order = Window.partitionBy("file_name").orderBy(
+        F.coalesce(F.col("station_id") == F.col("_station"), F.lit(False)).desc(), away.asc_nulls_last(), "submission_id")
+    one = (files.join(owners, "logger_id").join(began, ["submission_id", "logger_id"], "left")
+           .withColumn("_n", F.row_number().over(order)).where("_n = 1").select("file_name", "logger_id", "submission_id"))
+    readings = (parsed.join(one, ["file_name", "logger_id"])
                 .select("submission_id", "logger_id", F.lit(parameter).alias("parameter"), "seq", "wall_ts",
                         "value", F.lit(None).cast("string").alias("submitted_grade")))
     unmatched = (parsed.select("file_name", "logger_id").distinct().join(owners, "logger_id", "left_anti")
                  .select(F.lit(None).cast("string").alias("submission_id"), F.lit("csv_lines").alias("source"),
                          F.col("file_name").alias("item"), "logger_id", F.lit(parameter).alias("parameter"),
                          F.lit("no_site_row").alias("reason")))
+    c.sheet_readings = c.readings
     c.readings = readings
     c.csv_readings = parsed
     return c, unmatched
@@ -158,7 +180,7 @@ def grade(c: Cleaned, zone: str = DEFAULT_ZONE) -> Graded:
     no_side_rej = no_side.select("submission_id", F.lit("field_audits").alias("source"),
                                  F.col("row_no").cast("string").alias("item"), "logger_id", "parameter",
                                  F.lit("no_reading_on_side").alias("reason"))
-    missing = missing_loggers(c.audits, c.readings, c.csv_readings)
+    missing = missing_loggers(c.audits, c.readings if c.sheet_readings is None else c.sheet_readings, c.csv_readings)
     missing_rej = missing.select("submission_id", F.lit("logger_sheets").alias("source"),
                                  F.col("logger_id").alias("item"), "logger_id",
                                  F.lit(None).cast("string").alias("parameter"), F.lit("no_readings").alias("reason"))

@@ -34,6 +34,7 @@ from sondeqc.sources.tables import load_inputs
 GRADED = "graded"
 GRADED_AUDITS = "graded_audits"
 REJECTS = "rejects"
+CSV = "_csv"
 
 
 def _path(root: str, name: str) -> str:
@@ -55,32 +56,39 @@ def snapshot_lookups(graded: DataFrame, criteria: DataFrame, parameters: DataFra
     write_store(index, _path(root, "lookups/by_submission"), spread=())
 
 
-def _write_grading(spark: SparkSession, g, cleaned, inp, store: str, zone: str) -> DataFrame:
-    graded = materialize(g.graded.select(*GRADED_COLUMNS))
-    write_store(graded, _path(store, GRADED))
-    write_store(g.graded_audits.select(*GRADED_AUDIT_COLUMNS), _path(store, GRADED_AUDITS))
+def _write_grading(spark: SparkSession, g, inp, store: str, zone: str, form: str = "") -> DataFrame:
+    """Replace what the store holds of the submissions in ``inp``, for one delivery form (a suffix of the tables)."""
+    processed = reduce(DataFrame.union, [t.select("submission_id") for t in (inp.site_sheet, inp.field_audits, inp.logger_sheets)]).distinct()
+    graded = g.graded.select(*GRADED_COLUMNS)
+    write_store(graded, path := _path(store, GRADED + form), processed=processed)
+    stored = read_store(spark, path, graded.schema)
+    write_store(g.graded_audits.select(*GRADED_AUDIT_COLUMNS), _path(store, GRADED_AUDITS + form), processed=processed)
     rejects = g.rejects.withColumn("submission_id", F.coalesce("submission_id", F.lit("unknown")))
-    write_store(rejects, _path(store, REJECTS), spread=("source",))
+    write_store(rejects, _path(store, REJECTS + form), spread=("source",), processed=processed)
     write_store(detect_clock_change(g.clocked.join(g.series.select(*K), K, "left_semi"), zone)
-                .where("spans_change"), _path(store, "clock_changes"), spread=())
-    snapshot_lookups(graded, inp.qc_criteria, inp.parameter_info, store)
-    return read_store(spark, _path(store, GRADED), graded.schema)
+                .where("spans_change"), _path(store, "clock_changes" + form), spread=(), processed=processed)
+    snapshot_lookups(stored, inp.qc_criteria, inp.parameter_info, store)
+    return stored.join(processed, "submission_id", "left_semi").select(*GRADED_COLUMNS)
 
 
 def grade_job(spark: SparkSession, folder: str, store: str, options: Options | None = None) -> DataFrame:
     """Grade the workbook-derived tables of ``folder`` into ``store``; returns the stored graded rows."""
     s = Stages(load_inputs(spark, folder), Options(**{**(options or Options()).__dict__, "materialize": False}))
-    return _write_grading(spark, s.grading, s.cleaned, s.inp, store, s.o.zone)
+    return _write_grading(spark, s.grading, s.inp, store, s.o.zone)
 
 
 def grade_csv_job(spark: SparkSession, folder: str, store: str, options: Options | None = None) -> DataFrame:
-    """Grade CSV-delivered temperature loggers into the same store; unmatched files go to rejects."""
+    """Grade CSV-delivered temperature loggers into the same store; unmatched files go to rejects.
+
+    A submission may deliver in both forms, so CSV deliveries have tables of their own (``graded_csv`` and so on)
+    beside those of sheets, and neither job replaces the other's rows.
+    """
     o = options or Options()
     inp = load_inputs(spark, folder)
     cleaned, unmatched = csv_cleaned(inp, o.zone)
     g = grade(cleaned, o.zone)
     g.rejects = g.rejects.unionByName(unmatched)
-    return _write_grading(spark, g, cleaned, inp, store, o.zone)
+    return _write_grading(spark, g, inp, store, o.zone, CSV)
 
 
 def edit_job(spark: SparkSession, folder: str, store: str, options: Options | None = None) -> DataFrame:
@@ -110,7 +118,7 @@ def transfer_job(spark: SparkSession, store: str, src: str = "DO", dst: str = "D
     moved = materialize(ed.transfer_grades(graded, src, dst))
     subs = moved.select("submission_id").distinct()
     whole = graded.join(subs, "submission_id", "left_semi")
-    out = materialize(ed.replace_series(whole, moved.select(*graded.columns)))
+    out = materialize(ed.replace_series(whole, moved.select(*graded.columns), dst))
     write_store(out, graded_path)
     return moved
 
@@ -166,7 +174,9 @@ def upload_job(spark: SparkSession, folder: str, out: str, options: Options | No
     for name, df in files.items():
         df = df.withColumn("project", F.lit(s.o.project)) if "project" not in df.columns else df
         path = _path(out, name)
-        export_csv(df, path, null_value="", partition="project")
+        # the column that names the folders isn't in the files, so a copy names them
+        df = df.withColumn("folder_project", F.col("project"))
+        export_csv(df, path, null_value="", partition="folder_project")
         back = read_csv_export(spark, path, df.schema, null_value="")
         counts.append(back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("file"), "rows"))
     return reduce(DataFrame.unionByName, counts)

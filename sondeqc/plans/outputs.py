@@ -297,8 +297,8 @@ def check_series_alignment(spark, folder) -> DataFrame:
 
 # ------------------------------------------------------------------ statistics
 def sufficient_series(spark, folder) -> DataFrame:
-    """Screen of reviewed series: more than three usable grades go on to statistics."""
-    return stages(spark, folder).screen
+    """Screen of edited series: more than three usable grades go on to statistics."""
+    return st.sufficient_series(stages(spark, folder).edited)
 
 
 def hourly_stats(spark, folder) -> DataFrame:
@@ -525,6 +525,15 @@ def grade_csv_temperature_series(spark, folder) -> DataFrame:
     return jobs.grade_csv_job(spark, folder, _store(spark, "store")).select(*GRADED_COLUMNS)
 
 
+def grade_fahrenheit_submissions(spark, folder) -> DataFrame:
+    """Grade every submission as one recorded in Fahrenheit; returns the stored graded readings with their unit."""
+    from sondeqc.plans.grading import GRADED_COLUMNS, with_units
+    inp = load_inputs(spark, folder)
+    ids = inp.logger_sheets.select("submission_id").distinct()
+    graded = jobs.grade_job(spark, folder, _store(spark, "store"), Options(fahrenheit_submissions=ids))
+    return with_units(graded.select(*GRADED_COLUMNS), inp.parameter_info, ids)
+
+
 def apply_reviewer_edits(spark, folder) -> DataFrame:
     """Grade, then apply reviewer rules to the store; returns every stored reading after edits."""
     store = _store(spark, "store")

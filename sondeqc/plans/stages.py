@@ -90,7 +90,8 @@ class Stages:
 
     @cached_property
     def edited(self) -> DataFrame:
-        return self.edited_by(None)
+        """Graded readings after all reviewer rules; the oxygen transfer reads them three times."""
+        return self._keep(self.edited_by(None))
 
     @cached_property
     def edited_audits(self) -> DataFrame:
@@ -104,7 +105,7 @@ class Stages:
     @cached_property
     def reviewed(self) -> DataFrame:
         """Graded readings after reviewer edits and the oxygen-grade transfer: the summary input."""
-        return self._keep(ed.replace_series(self.edited.select(*READING_COLUMNS), self.transferred))
+        return self._keep(ed.replace_series(self.edited.select(*READING_COLUMNS), self.transferred, self.o.oxygen_dst))
 
     # ---------------------------------------------------------------- statistics
     @cached_property

@@ -1,48 +1,20 @@
-"""Session-level helpers: size-checked broadcasts and the shared work folder."""
+"""Session-level helpers: the shared work folder and written stage tables."""
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-#: Row bound under which a lookup table is broadcast. Lookups (criteria, parameter
-#: codes, standards) hold a few rows per parameter; anything larger is joined by shuffle.
-LOOKUP_BROADCAST_MAX_ROWS = 10_000
-
-
-_BOUND_CHECKED: dict = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows. Beyond the bound the frame
-    is returned as is and Spark plans a shuffle join (or AQE picks a strategy
-    from runtime sizes).
-    """
-    key = (df.semanticHash(), max_rows)
-    if key not in _BOUND_CHECKED:
-        _BOUND_CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _BOUND_CHECKED[key] else df
 
 
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for written tables: the session's ``spark.checkpoint.dir``.
 
-    On a cluster this must name shared storage and the library never picks a
-    machine-local folder there. Only a ``local[...]`` session without the
-    setting (a single machine) gets a fresh temporary folder of its own.
+    The driver and all executors read and write it, so the library never picks one itself.
     """
-    sc = spark.sparkContext
-    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-        d = tempfile.mkdtemp(prefix="sondeqc-")
-        sc.setCheckpointDir(d)
+        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     return d.rstrip("/")
 
 

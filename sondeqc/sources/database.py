@@ -9,6 +9,7 @@ Parquet tables under a folder, or JDBC tables when a URL is given.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +18,7 @@ from sondeqc.session import materialize
 
 S, D, TS = T.StringType(), T.DoubleType(), T.TimestampNTZType()
 
-#: Column types of the four target tables.
+#: Column types of the four target tables where they are created by the first load.
 TARGET_SCHEMAS = {
     "activities": T.StructType([T.StructField(n, t, True) for n, t in [
         ("activity_id", S), ("activity_type", S), ("submission_id", S), ("station_id", S), ("description", S),
@@ -56,7 +57,9 @@ class ParquetTargets:
         schema = TARGET_SCHEMAS[table]
         try:
             return self.spark.read.schema(schema).parquet(self.path(table))
-        except Exception:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
 
     def append(self, table: str, df: DataFrame) -> None:
@@ -64,16 +67,13 @@ class ParquetTargets:
 
 
 class JdbcTargets:
-    """Target tables in a database reached by JDBC."""
+    """Target tables in a database reached by JDBC. They must exist: their column types are the ones rows are cast to."""
 
     def __init__(self, spark: SparkSession, url: str, properties: dict | None = None):
         self.spark, self.url, self.props = spark, url, properties or {}
 
     def existing(self, table: str) -> DataFrame:
-        try:
-            return self.spark.read.jdbc(self.url, table, properties=self.props)
-        except Exception:
-            return self.spark.createDataFrame([], TARGET_SCHEMAS[table])
+        return self.spark.read.jdbc(self.url, table, properties=self.props)
 
     def append(self, table: str, df: DataFrame) -> None:
         df.write.mode("append").jdbc(self.url, table, properties=self.props)
@@ -88,10 +88,10 @@ def load_tables(targets, batches: list[tuple[str, DataFrame]]) -> dict[str, Data
     """
     appended: dict[str, list[DataFrame]] = {}
     for table, rows in batches:
-        schema = TARGET_SCHEMAS[table]
-        rows = conform_to_target(rows, schema).distinct()
+        held = targets.existing(table)
+        rows = conform_to_target(rows, held.schema).distinct()
         keys = TARGET_KEYS[table]
-        new = rows.join(targets.existing(table).select(*keys), keys, "left_anti")
+        new = rows.join(held.select(*keys), keys, "left_anti").select(*held.columns)
         new = materialize(new)
         targets.append(table, new)
         appended.setdefault(table, []).append(new)

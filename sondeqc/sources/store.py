@@ -7,6 +7,9 @@ and new rows, and a rerun with the same input leaves the same store.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,12 +18,18 @@ PARTITION = "submission_id"
 
 
 def write_store(df: DataFrame, path: str, partition: str = PARTITION,
-                spread=("logger_id", "parameter")) -> None:
+                spread=("logger_id", "parameter"), processed: DataFrame | None = None) -> None:
     """Write ``df`` partitioned by ``partition``; partitions present in ``df`` are replaced whole.
 
+    ``processed`` lists the partition values that this run dealt with. One that yields no rows is replaced too,
+    by a single row of nulls that ``read_store`` leaves out, so nothing of an earlier run stays behind.
+
     Rows are clustered by the partition column plus ``spread`` columns, so a
     large submission is written by many tasks rather than one.
     """
+    if processed is not None:
+        empty = processed.select(partition).distinct().join(df.select(partition).distinct(), partition, "left_anti")
+        df = df.unionByName(empty, allowMissingColumns=True)
     keys = [partition] + [c for c in spread if c in df.columns]
     (df.repartition(*keys).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
@@ -36,7 +45,8 @@ def read_store(spark: SparkSession, path: str, schema=None, partition: str = PAR
         found = spark.read.parquet(path).schema
         schema = T.StructType([T.StructField(f.name, T.StringType(), True) if f.name == partition else f
                                for f in found.fields])
-    return spark.read.schema(schema).option("basePath", path).parquet(path)
+    held = spark.read.schema(schema).option("basePath", path).parquet(path)
+    return held.where(reduce(or_, [F.col(c).isNotNull() for c in held.columns if c != partition], F.lit(False)))
 
 
 def export_csv(df: DataFrame, path: str, null_value: str = "NA", partition: str | None = PARTITION) -> None:

@@ -11,7 +11,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from sondeqc.session import bounded_broadcast
 
 S, D, L, TS, DT = T.StringType(), T.DoubleType(), T.LongType(), T.TimestampNTZType(), T.DateType()
 
@@ -75,7 +74,7 @@ class Inputs:
 
     def prepare(self, name: str, df: DataFrame) -> DataFrame:
         """Hook applied once to each table as it is first read."""
-        return bounded_broadcast(df) if name in LOOKUPS else df
+        return df
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
