@@ -24,7 +24,7 @@ from sondeqc.operators import edits as ed
 from sondeqc.operators import publish as pub
 from sondeqc.operators.readings import K, detect_clock_change
 from sondeqc.plans.grading import GRADED_AUDIT_COLUMNS, GRADED_COLUMNS, csv_cleaned, grade
-from sondeqc.plans.stages import Options, Stages
+from sondeqc.plans.stages import LookbackStages, Options, Stages
 from sondeqc.functions import zone_label
 from sondeqc.session import materialize
 from sondeqc.sources.database import load_tables
@@ -130,7 +130,7 @@ SUMMARY_TABLES = ("hourly", "daily", "deployments", "daily_activities", "activit
 def summarize_job(spark: SparkSession, folder: str, out: str, options: Options | None = None,
                   lookback: bool = False) -> DataFrame:
     """Statistics and publication tables for every sufficient series, written per submission."""
-    s = Stages(load_inputs(spark, folder), options)
+    s = (LookbackStages if lookback else Stages)(load_inputs(spark, folder), options)
     daily = s.annotated if lookback else s.summary
     deployments = s.lookback_deployments if lookback else s.deployments
     tables = {

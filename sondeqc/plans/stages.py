@@ -127,7 +127,7 @@ class Stages:
 
     @cached_property
     def daily(self) -> DataFrame:
-        return st.daily_stats(self.hourly, self.median)
+        return self._keep(st.daily_stats(self.hourly, self.median))
 
     @cached_property
     def moving(self) -> DataFrame:
@@ -220,13 +220,20 @@ class Stages:
     def _related_of_sufficient(self) -> DataFrame:
         return self.related.join(self.screen.where("sufficient").select(*K), K, "left_semi")
 
+    @cached_property
+    def stitched_hourly(self) -> DataFrame:
+        return st.hourly_stats(self._stitched_series, self.o.zone)
+
+    @cached_property
+    def _stitched_series(self) -> DataFrame:
+        return self.stitched.withColumnRenamed("origin_submission_id", "_os").drop("origin_logger_id")
+
     @cached_property
     def stitched_daily(self) -> DataFrame:
         """Daily rows with moving averages computed over the stitched series, before trimming."""
-        stitched = self.stitched.withColumnRenamed("origin_submission_id", "_os").drop("origin_logger_id")
-        hourly = st.hourly_stats(stitched, self.o.zone)
+        hourly, stitched = self.stitched_hourly, self._stitched_series
         median = st.daily_median(stitched, self.o.zone)
-        daily = st.daily_stats(hourly, median)
+        daily = self._keep(st.daily_stats(hourly, median))  # both moving means and the join read it
         moving = st.moving_averages(daily, self.o.seven_day_span, self.o.thirty_day_span)
         return daily.join(moving, K + ["date"], "left")
 
@@ -244,3 +251,23 @@ class Stages:
         ext = hi.series_extents(self.sufficient).select(*K, "t0", "t1")
         rows = self.stitched.join(ext, K).where(F.col("ts").between(F.col("t0"), F.col("t1")))
         return st.deployment_stats(rows, self.o.zone)
+
+
+class LookbackStages(Stages):
+    """Stages whose hourly and daily tables, and all that is published from them, come from stitched series.
+
+    Days before the current deployment are dropped after the statistics are computed.
+    """
+
+    @cached_property
+    def hourly(self) -> DataFrame:
+        return hi.trim_to_deployment(self.stitched_hourly, self.sufficient, self.o.zone)
+
+    @cached_property
+    def annotated(self) -> DataFrame:
+        return self._keep(hi.annotate_lookback(self.trimmed, self._related_of_sufficient))
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        moving = ["moving_avg", "window_start", "window_end"]
+        return st.daily_summary(self.annotated.drop(*moving), self.annotated.select(*K, "date", *moving), self.cleaned.sites)
