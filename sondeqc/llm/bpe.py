@@ -27,7 +27,7 @@ from sondeqc.llm.words import chunks
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Words encoded by one query, pieces that a Python worker remembers, and the longest word that is contracted by query.
-_WORDS, _REMEMBERED, _LONG = 50_000, 400_000, 200
+_WORDS, _REMEMBERED, _LONG = 50_000, 350_000, 200
 
 _CONTRACT = """
 with recursive state(word, tokens, done) as (
@@ -74,6 +74,7 @@ class Codec:
         self.ids = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self.split = regex.compile(SPLIT).findall
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}  # known earlier; what is met again moves back
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         self.db.execute("set enable_progress_bar = false")
         pairs = [(self.ids[t[:i]], self.ids[t[i:]], n) for t, n in self.ids.items() for i in range(1, len(t)) if t[:i] in self.ids and t[i:] in self.ids]
@@ -137,9 +138,10 @@ class Codec:
         pieces = [_BEFORE_SPACE(t) if _LOOSE_SPACE(t) else t.replace(" ", "\0 ").split("\0") for t in (t or "" for t in texts)]
         missing = (wanted := set().union(*pieces)) - self.known.keys()
         if len(self.known) + len(missing) > _REMEMBERED:
-            self.known.clear()
-            missing = wanted
-        if missing:
+            self.before, self.known, missing = self.known, {}, wanted
+        again = missing & self.before.keys()
+        self.known |= {p: self.before[p] for p in again}
+        if missing := missing - again:
             self._learn(missing)
         return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
 
