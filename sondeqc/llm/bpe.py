@@ -12,7 +12,7 @@ import base64
 import heapq
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from contextlib import closing
 
 import duckdb
 import numpy as np
@@ -26,7 +26,7 @@ from sondeqc.llm.words import chunks
 #: How texts part into words before merging: contractions, letters, digits, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Words encoded by one query, pieces that a Python worker remembers, and the longest word that is contracted by query.
+#: Words encoded by one query, pieces that a task remembers, and the longest word that is contracted by query.
 _WORDS, _REMEMBERED, _LONG = 50_000, 350_000, 200
 
 _CONTRACT = """
@@ -63,12 +63,17 @@ def read_ranks(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
 
+
 _BEFORE_SPACE = regex.compile(r"(?<=\S)(?= )").split
 _LOOSE_SPACE = regex.compile(r"\s |\0").search
 
 
 class Codec:
-    """Encoder and decoder of one Python worker. ``ranks`` is the content of a rank file."""
+    """Encoder and decoder of one task. ``ranks`` is the content of a rank file.
+
+    Python workers outlive their tasks, so a codec is closed at the end instead of staying in the memory that later
+    stages need.
+    """
 
     def __init__(self, ranks: bytes):
         self.ids = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
@@ -129,6 +134,10 @@ class Codec:
         self.known |= {w: ids[w.encode()] for w in words}
         self.known |= {p: b"".join([self.known[w] for w in ws]) for p, ws in parts.items()}
 
+    def close(self) -> None:
+        self.db.close()
+        self.known, self.before = {}, {}
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text, as little-endian 32-bit numbers.
 
@@ -152,21 +161,16 @@ class Codec:
         return [texts.get(i, "").encode("latin-1") for i in range(len(ids))]
 
 
-@lru_cache(maxsize=1)
-def _codec(ranks: bytes) -> Codec:
-    return Codec(ranks)
-
-
 def _coded(docs: DataFrame, ranks_file: str, decoded: bool) -> DataFrame:
     ranks = read_ranks(ranks_file)
     names = ["doc_id", "ids", "decoded"][: 2 + decoded]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(ranks)
-        for batch in chunks(batches):
-            ids = codec.encode(batch.column("text").to_pylist())
-            columns = [batch.column("doc_id"), pa.array(ids, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns + ([pa.array(codec.decode(ids), pa.binary())] if decoded else []), names)
+        with closing(Codec(ranks)) as codec:
+            for batch in chunks(batches):
+                ids = codec.encode(batch.column("text").to_pylist())
+                columns = [batch.column("doc_id"), pa.array(ids, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns + ([pa.array(codec.decode(ids), pa.binary())] if decoded else []), names)
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return rows.mapInArrow(run, "doc_id long, ids binary" + ", decoded binary" * decoded)
@@ -176,7 +180,7 @@ def encoded(docs: DataFrame, ranks_file: str) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian 32-bit numbers, packed) of every row.
 
     Whole texts are encoded, without special tokens; a null text counts as empty. ``ranks_file`` is read on the
-    Spark driver. A task takes a few megabytes of text at a time.
+    Spark driver. A task takes about a megabyte of text at a time.
     """
     return _coded(docs, ranks_file, decoded=False)
 
