@@ -29,7 +29,7 @@ from sondeqc.functions import zone_label
 from sondeqc.session import materialize
 from sondeqc.sources.database import load_tables
 from sondeqc.sources.store import export_csv, read_csv_export, read_store, write_store
-from sondeqc.sources.tables import load_inputs
+from sondeqc.sources.tables import Inputs, load_inputs
 
 GRADED = "graded"
 GRADED_AUDITS = "graded_audits"
@@ -56,9 +56,13 @@ def snapshot_lookups(graded: DataFrame, criteria: DataFrame, parameters: DataFra
     write_store(index, _path(root, "lookups/by_submission"), spread=())
 
 
-def _write_grading(spark: SparkSession, g, inp, store: str, zone: str, form: str = "") -> DataFrame:
-    """Replace what the store holds of the submissions in ``inp``, for one delivery form (a suffix of the tables)."""
-    processed = reduce(DataFrame.union, [t.select("submission_id") for t in (inp.site_sheet, inp.field_audits, inp.logger_sheets)]).distinct()
+def _write_grading(spark: SparkSession, g, inp, store: str, zone: str, form: str = "",
+                   processed: DataFrame | None = None) -> DataFrame:
+    """Replace what the store holds of the ``processed`` submissions (those in ``inp``), for one delivery form
+    (a suffix of the tables).
+    """
+    if processed is None:
+        processed = reduce(DataFrame.union, [t.select("submission_id") for t in (inp.site_sheet, inp.field_audits, inp.logger_sheets)]).distinct()
     graded = g.graded.select(*GRADED_COLUMNS)
     write_store(graded, path := _path(store, GRADED + form), processed=processed)
     stored = read_store(spark, path, graded.schema)
@@ -73,8 +77,51 @@ def _write_grading(spark: SparkSession, g, inp, store: str, zone: str, form: str
 
 def grade_job(spark: SparkSession, folder: str, store: str, options: Options | None = None) -> DataFrame:
     """Grade the workbook-derived tables of ``folder`` into ``store``; returns the stored graded rows."""
-    s = Stages(load_inputs(spark, folder), Options(**{**(options or Options()).__dict__, "materialize": False}))
-    return _write_grading(spark, s.grading, s.inp, store, s.o.zone)
+    return grade_tables(spark, load_inputs(spark, folder), store, options)
+
+
+def grade_tables(spark: SparkSession, inp: Inputs, store: str, options: Options | None = None,
+                 processed: DataFrame | None = None) -> DataFrame:
+    """Grade the submissions in ``inp`` and replace all that the store holds of them.
+
+    ``processed`` lists the submissions delivered, if some of them may have no row left in any table.
+    """
+    s = Stages(inp, Options(**{**(options or Options()).__dict__, "materialize": False}))
+    return _write_grading(spark, s.grading, s.inp, store, s.o.zone, processed=processed)
+
+
+def store_contents(spark: SparkSession, store: str) -> DataFrame:
+    """Rows stored per submission, table and class: the grade of readings and audits, the reason of rejects."""
+    tables = (("readings", GRADED, "grade"), ("audits", GRADED_AUDITS, "grade"), ("rejects", REJECTS, "reason"))
+    counts = [read_store(spark, _path(store, path))
+              .groupBy("submission_id", F.lit(name).alias("table_name"), F.coalesce(column, F.lit("none")).alias("class"))
+              .agg(F.count(F.lit(1)).alias("n")) for name, path, column in tables]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def account_for_readings(sheets: DataFrame, kept: DataFrame, stored: DataFrame, sites: DataFrame) -> DataFrame:
+    """Where every delivered sensor value of each submission went; fails if a submission doesn't add up.
+
+    ``kept`` are the long readings of ``sheets`` and ``stored`` the graded ones. Values are incomplete, not
+    graded, stored without a grade, repeats of an uploaded reading, or uploaded.
+    """
+    cells = sum((F.col(c).isNotNull().cast("long") for c in sheets.columns if c.lower().endswith("_r")), F.lit(0))
+    count = F.count(F.lit(1))
+    split = pub.split_duplicate_readings(stored, sites).groupBy("submission_id").agg(
+        F.count_if(~F.col("kept")).alias("repeats"), F.count_if("kept").alias("uploaded"))
+    parts = [
+        sheets.groupBy("submission_id").agg(F.sum(cells).alias("delivered")),
+        kept.groupBy("submission_id").agg(count.alias("_kept")),
+        kept.join(stored.select(*K, "seq").distinct(), [*K, "seq"], "left_anti").groupBy("submission_id").agg(count.alias("not_graded")),
+        stored.where("grade is null").groupBy("submission_id").agg(count.alias("no_grade")),
+        split,
+    ]
+    found = reduce(lambda a, b: a.join(b, "submission_id", "left"), parts).fillna(0)
+    found = found.withColumn("incomplete", F.col("delivered") - F.col("_kept"))
+    total = F.expr("incomplete + not_graded + no_grade + repeats + uploaded")
+    wrong = F.raise_error(F.concat(F.lit("readings lost or doubled in submission "), "submission_id")).cast("long")
+    return found.select("submission_id", F.when(total == F.col("delivered"), F.col("delivered")).otherwise(wrong).alias("delivered"),
+                        "incomplete", "not_graded", "no_grade", "repeats", "uploaded")
 
 
 def grade_csv_job(spark: SparkSession, folder: str, store: str, options: Options | None = None) -> DataFrame:

@@ -553,6 +553,27 @@ def transfer_oxygen_grades_in_store(spark, folder) -> DataFrame:
                         "copied")
 
 
+def graded_store_roundtrip(spark, folder) -> DataFrame:
+    """Grade, edit and copy oxygen grades in one store; returns every reading that it then holds."""
+    from sondeqc.plans.grading import GRADED_COLUMNS
+    store = _store(spark, "store")
+    jobs.grade_job(spark, folder, store)
+    jobs.edit_job(spark, folder, store)
+    jobs.transfer_job(spark, store)
+    return read_store(spark, f"{store}/{jobs.GRADED}").select(*GRADED_COLUMNS)
+
+
+def account_for_readings(spark, folder) -> DataFrame:
+    """Per submission, how many delivered sensor values were incomplete, not graded, without grade, repeated or uploaded."""
+    s = stages(spark, folder)
+    return jobs.account_for_readings(s.inp.logger_sheets, s.cleaned.readings, graded_store_roundtrip(spark, folder), s.cleaned.sites)
+
+
+def station_standards_report(spark, folder) -> DataFrame:
+    """Per station and water-quality standard, the days whose moving average (with look-back) breaks it."""
+    return rv.station_standards(summarize_with_lookback_job(spark, folder), load_inputs(spark, folder).wq_standards)
+
+
 def summarize_submissions(spark, folder) -> DataFrame:
     """Write hourly, daily, deployment, activity and result tables; returns the daily rows."""
     return jobs.summarize_job(spark, folder, _store(spark, "summary"))
