@@ -4,8 +4,10 @@ Lines are parsed by a tree of fixed depth, as log lines are: the number of token
 leading tokens, and tokens with digits count as variable fields. Within a leaf, lines that agree in most tokens share a
 template and the tokens they differ in become variable.
 
-A template recurs if it stands in many documents among different neighbours. Neighbours tell boilerplate from copied
-documents: in copies the same templates surround a line each time, and those are left to near-duplicate removal.
+A template recurs if it stands in many different documents. Copies of a document count once, however many there are, and
+are left to near-duplicate removal. Copies are told by the rest of their text: what remains without the lines that are
+about as common as the template, or more so, is compared by min-hashes of its word triples. So the lines of a footer don't hide
+each other, and a slightly edited copy still counts as one.
 """
 
 from __future__ import annotations
@@ -17,18 +19,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sondeqc.llm.words import chunks, mix, sequence_hashes, signed, words
+from sondeqc.llm.common import written
+from sondeqc.llm.words import chunks, mix, ngram_hashes, sequence_hashes, signed, words
 
 #: Leading tokens that the tree looks at, and the part of equal tokens that lines of one template share.
 DEPTH, ALIKE = 3, 0.8
-#: Documents, counted once for each pair of neighbours, that make a template recur.
+#: Different documents that make a template recur.
 DOCUMENTS = 10
+#: Groups of min-hashes of a text, and the min-hashes in each. Texts that share a whole group count as copies.
+GROUPS, EACH = 4, 3
+#: Part of a document's words that the rest must make up; documents with less are alike but for a few words and count as one.
+REST = 0.2
 
 _U = np.uint64
+_SKETCH = [f"sketch{i}" for i in range(GROUPS * EACH)]
+
+
+def _sketches(token: np.ndarray, begin: np.ndarray, end: np.ndarray, whole: np.ndarray) -> list[pa.Array]:
+    """Min-hashes of each line's word triples; a shorter line is hashed whole."""
+    triples = mix(np.concatenate([ngram_hashes(token, 3), np.zeros(min(2, len(token)), np.uint64)]))
+    inside = np.arange(len(token)) + 3 <= np.repeat(end, end - begin)
+    short = end - begin < 3
+    triples[begin[short]], inside[begin[short]] = mix(whole[short]), True
+    triples, kept = triples[inside], np.concatenate([[0], np.cumsum(inside)])[begin]
+    odd = mix(np.arange(1, len(_SKETCH) + 1, dtype=np.uint64)) | _U(1)
+    return [pa.array((np.minimum.reduceat(triples * x, kept) >> _U(33)).astype(np.int32)) for x in odd]
 
 
 def _lines(batches: Iterator[pa.RecordBatch], tokens: bool) -> Iterator[pa.RecordBatch]:
-    """Hash of each line that has words, with its place, or with its leaf in the tree and its tokens."""
+    """Hash of each line that has words, with its place, length and sketches, or with its leaf in the tree and its tokens."""
     for batch in chunks(batches):
         found = words(batch.column("text"))
         if not len(found.starts):
@@ -40,10 +59,12 @@ def _lines(batches: Iterator[pa.RecordBatch], tokens: bool) -> Iterator[pa.Recor
         begin = np.flatnonzero(np.concatenate([[True], (np.diff(line) > 0) | (np.diff(found.row) > 0)]))
         end = np.append(begin[1:], len(line))
         row = found.row[begin]
-        whole = pa.array(signed(sequence_hashes(token, begin, end)))
+        sequence = sequence_hashes(token, begin, end)
+        whole = pa.array(signed(sequence))
         if not tokens:
             number = line[begin] - breaks[found.bounds[row]]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row)), pa.array(number.astype(np.int32)), whole], ["doc_id", "line", "hash"])
+            place = [batch.column("doc_id").take(pa.array(row)), pa.array(number.astype(np.int32)), whole, pa.array(end - begin)]
+            yield pa.RecordBatch.from_arrays([*place, *_sketches(token, begin, end, sequence)], ["doc_id", "line", "hash", "words", *_SKETCH])
             continue
         leaf = mix((end - begin).astype(np.uint64))
         for i in range(DEPTH):
@@ -87,18 +108,36 @@ def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(out[0], pa.int64()), pa.array(out[1], pa.int64())], ["hash", "template"])
 
 
+def _different_documents(lines: DataFrame) -> DataFrame:
+    """``template, documents``: different documents that hold a template, for templates in at least ``DOCUMENTS`` documents.
+
+    A document counts if none with a smaller id holds the template and shares a group of min-hashes of the rest of its text.
+    """
+    held = lines.groupBy("template").agg(F.count_distinct("doc_id").alias("held"))
+    # rarer ones are at most half as common as any template in question
+    common = held.where(F.col("held") * 2 > DOCUMENTS)
+    sized = lines.join(common, "template", "left").withColumn("size", F.log2(F.coalesce("held", F.lit(1))))
+    document = Window.partitionBy("doc_id")
+    rest = document.orderBy("size").rangeBetween(Window.unboundedPreceding, -1)
+    seen = sized.withColumns({
+        "enough": F.coalesce(F.sum("words").over(rest), F.lit(0)) >= F.sum("words").over(document) * REST,
+        **{name: F.min(name).over(rest) for name in _SKETCH},
+    }).where(F.col("held") >= DOCUMENTS)
+    groups = [F.xxhash64(*_SKETCH[i : i + EACH]) for i in range(0, len(_SKETCH), EACH)]
+    sketches = F.array(*[F.when(F.col("enough"), group).otherwise(0) for group in groups])
+    first = seen.select("template", "doc_id", F.posexplode(sketches).alias("i", "sketch")).groupBy("template", "i", "sketch").agg(F.min("doc_id").alias("doc_id"))
+    different = first.groupBy("template", "doc_id").agg(F.count_distinct("i").alias("n")).where(F.col("n") == GROUPS)
+    return different.groupBy("template").agg(F.count("*").alias("documents"))
+
+
 def recurring_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, line``: lines (from 0) whose template recurs in at least ``DOCUMENTS`` documents among different neighbours."""
+    """``doc_id, line``: lines (from 0) whose template recurs in at least ``DOCUMENTS`` different documents."""
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     kinds = rows.mapInArrow(lambda b: _lines(b, True), "leaf long, hash long, tokens binary")
     joined = kinds.repartition("leaf").sortWithinPartitions("leaf", "hash").mapInArrow(_grow, "hash long, template long")
-    places = rows.mapInArrow(lambda b: _lines(b, False), "doc_id long, line int, hash long")
-    lines = places.join(joined, "hash", "left").select("doc_id", "line", F.coalesce("template", "hash").alias("template"))
-    order = Window.partitionBy("doc_id").orderBy("line")
-    around = lines.withColumns({"before": F.lag("template", 1, 0).over(order), "after": F.lead("template", 1, 0).over(order)})
-    settings = around.groupBy("template", "before", "after").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
-    found = settings.groupBy("template").agg(F.count_distinct("doc_id").alias("documents"), F.sum("n").alias("n"))
-    recurring = found.where((F.col("documents") >= DOCUMENTS) & (F.col("documents") * 2 >= F.col("n"))).select("template")
+    places = rows.mapInArrow(lambda b: _lines(b, False), ", ".join(["doc_id long, line int, hash long, words long", *[f"{name} int" for name in _SKETCH]]))
+    lines = written(places.join(joined, "hash", "left").select("doc_id", "line", F.coalesce("template", "hash").alias("template"), "words", *_SKETCH))
+    recurring = _different_documents(lines).where(F.col("documents") >= DOCUMENTS).select("template")
     return lines.join(recurring, "template").select("doc_id", "line")
 
 

@@ -23,6 +23,35 @@ def test_recurring_templates_go_and_copies_stay(corpus):
     assert kept[103].text.split("\n") == prose(80)
 
 
+def test_all_lines_of_a_footer_go(corpus):
+    footer = ["Send us a note", "All rights reserved by us", "Made with care in the old town"]
+    rows = [(i, "\n".join([*prose(i, 1 + i % 3), *footer])) for i in range(DOCUMENTS + 5)]
+    found = {(r.doc_id, r.line) for r in recurring_lines(corpus(rows)).collect()}
+    assert found == {(i, 1 + i % 3 + j) for i in range(DOCUMENTS + 5) for j in range(3)}
+
+
+def test_a_notice_goes_from_a_large_group_of_copies_too(corpus):
+    texts = [*map(prose, range(DOCUMENTS + 2)), *[prose(3)] * 60]
+    rows = [(i, "\n".join([*lines, "All rights reserved by us"])) for i, lines in enumerate(texts)]
+    found = {(r.doc_id, r.line) for r in recurring_lines(corpus(rows)).collect()}
+    assert found == {(i, 3) for i in range(len(rows))}
+
+
+def test_edited_copies_count_once(corpus):
+    def edited(i):
+        lines = [" ".join(f"{x}{k}" for k in "abcdefghijklmnopqrstuvwxyzabcdefghijklmn") for x in ("v", "w")]
+        words = lines[i % 2].split()
+        words.insert(i % 40, "so" + "abcdefghijklmnopqrstuvwxyz"[i % 26])
+        return "\n".join([" ".join(words) if j == i % 2 else x for j, x in enumerate(lines)])
+
+    assert recurring_lines(corpus([(i, edited(i)) for i in range(50)])).count() == 0
+
+
+def test_a_notice_in_few_documents_with_copies_stays(corpus):
+    rows = [(i, "\n".join([*prose(i % 4), "All rights reserved by us"])) for i in range(12 * DOCUMENTS)]
+    assert recurring_lines(corpus(rows)).count() == 0
+
+
 def test_templates_in_too_few_documents_stay(corpus):
     rows = [(i, "\n".join([*prose(i), "All rights reserved by us"])) for i in range(DOCUMENTS - 1)]
     assert recurring_lines(corpus(rows)).count() == 0
