@@ -68,7 +68,7 @@ class Graded:
     clocked: DataFrame       # every reading with ts, pos, clock_change
     matches: DataFrame       # match_audits of every audit
     checks: DataFrame        # graded checks with matches
-    detail: DataFrame        # graded readings with intermediate columns (deployed, combined grade)
+    detail: DataFrame        # every reading, of series not graded too, with intermediate columns (deployed, combined grade)
 
 
 def clean_inputs(inp: Inputs, zone: str = DEFAULT_ZONE) -> Cleaned:
@@ -204,9 +204,8 @@ def grade(c: Cleaned, zone: str = DEFAULT_ZONE) -> Graded:
     g_checks = grade_checks(matched_checks, crit)
     worst = worst_check_per_reading(g_checks)
 
-    # --- readings
-    r = clocked.join(series, K)
-    r = spread_grades(r, audit_anchors(g_audits), check_anchors(worst))
+    # --- readings: all of them; those of series that can't be graded have no anchors
+    r = spread_grades(clocked, audit_anchors(g_audits), check_anchors(worst))
     bounds = c.audits.groupBy(*K).agg(F.min("audit_ts").alias("_a0"), F.max("audit_ts").alias("_a1"))
     r = r.join(bounds, K, "left")
     deployed = (F.col("ts") >= F.col("_a0")) & (F.col("ts") <= F.col("_a1"))
@@ -221,7 +220,7 @@ def grade(c: Cleaned, zone: str = DEFAULT_ZONE) -> Graded:
                       .when(mismatch, F.lit(False)).otherwise(anomaly_expr()))
          .withColumn("grade_mismatch", F.coalesce(mismatch, F.lit(False)))
          .withColumn("comment", F.lit(None).cast("string")))
-    graded = r.select(*GRADED_COLUMNS)
+    graded = r.join(series, K).select(*GRADED_COLUMNS)
     detail = r.withColumnRenamed("_deployed", "deployed").withColumnRenamed("_combined", "combined_grade")
 
     graded_audits = g_audits.select(*GRADED_AUDIT_COLUMNS)

@@ -187,12 +187,12 @@ def worst_checks(spark, folder) -> DataFrame:
 # ------------------------------------------------------------------ grading of readings
 def spread_audit_grades(spark, folder) -> DataFrame:
     """Audit grades spread over the readings between anchors."""
-    return stages(spark, folder).graded.select(*_k("seq", "pos", "audit_grade"))
+    return stages(spark, folder).grading.detail.select(*_k("seq", "pos", "audit_grade"))
 
 
 def spread_check_grades(spark, folder) -> DataFrame:
     """Check grades spread over the readings of each series."""
-    return stages(spark, folder).graded.select(*_k("seq", "pos", "check_grade"))
+    return stages(spark, folder).grading.detail.select(*_k("seq", "pos", "check_grade"))
 
 
 def combine_grades(spark, folder) -> DataFrame:
@@ -202,12 +202,12 @@ def combine_grades(spark, folder) -> DataFrame:
 
 def apply_submitted_grade(spark, folder) -> DataFrame:
     """Final grade after the submitter's B, C or D may worsen it."""
-    return stages(spark, folder).graded.select(*_k("seq", "grade"))
+    return stages(spark, folder).grading.detail.select(*_k("seq", "grade"))
 
 
 def reconcile_anomaly(spark, folder) -> DataFrame:
     """Per reading, the day's anomaly flag reconciled with grade mismatches."""
-    return stages(spark, folder).graded.select(*_k("seq", "anomaly", "grade_mismatch"))
+    return stages(spark, folder).grading.detail.select(*_k("seq", "anomaly", "grade_mismatch"))
 
 
 def raw_daily_stats(spark, folder) -> DataFrame:
