@@ -6,6 +6,7 @@
 * ``transfer_job``: oxygen grades copied to the saturation series in the store.
 * ``summarize_job``: statistics and publication tables, plus CSV summaries.
 * ``upload_job``: the exchange upload files and the rejected duplicates.
+* ``legacy_job``: a legacy folder of CSV files per series -> readings, audits and missing files in the store.
 * ``export_job``: every stored table dumped as CSV per submission.
 
 Every write replaces whole submission partitions, so a rerun with the same
@@ -28,6 +29,7 @@ from sondeqc.plans.stages import LookbackStages, Options, Stages
 from sondeqc.functions import zone_label
 from sondeqc.session import materialize
 from sondeqc.sources.database import load_tables
+from sondeqc.sources.legacy import AUDITS_FILE, READINGS_FILE, catalog_series_files, read_dump, typed
 from sondeqc.sources.store import export_csv, read_csv_export, read_store, write_store
 from sondeqc.sources.tables import Inputs, load_inputs
 
@@ -229,6 +231,30 @@ def upload_job(spark: SparkSession, folder: str, out: str, options: Options | No
     return reduce(DataFrame.unionByName, counts)
 
 
+LEGACY_COLUMNS = ["path", "line", "submission_id", "station_id", "logger_id", "parameter", "deploy_date", "description",
+                  "depth", "ts", "date", "value", "submitted_grade", "audit_grade", "check_grade", "grade", "anomaly",
+                  "daily_min", "daily_max", "daily_mean", "daily_range"]
+
+
+def legacy_job(spark: SparkSession, listing: DataFrame, root: str, store: str) -> DataFrame:
+    """Load the listed series and audit files under ``root`` into ``store``; returns the stored readings.
+
+    The series' identity comes from the file names. Listed files that don't exist go to ``legacy_missing``.
+    """
+    files = catalog_series_files(listing).where(F.col("kind").isin("readings", "audits"))
+    rows = materialize(read_dump(spark, root), "dump")
+    identity = ["submission_id", "station_id", "logger_id", "parameter", "deploy_date", "description", "depth"]
+    named = files.where("kind = 'readings'").select("path", *identity)
+    readings = typed(rows, READINGS_FILE).drop(*identity).join(named, "path").select(*LEGACY_COLUMNS)
+    named = files.where("kind = 'audits'").select("path", "submission_id", "station_id", "logger_id", "deploy_date", "description")
+    audits = typed(rows, AUDITS_FILE).drop("submission_id", "station_id", "logger_id", "deploy_date").join(named, "path")
+    missing = files.join(rows.select("path").distinct(), "path", "left_anti")
+    write_store(readings, path := _path(store, "legacy_readings"), spread=("path",), processed=files)
+    write_store(audits, _path(store, "legacy_audits"), spread=("path",), processed=files)
+    write_store(missing, _path(store, "legacy_missing"), spread=(), processed=files)
+    return read_store(spark, path, readings.schema).select(*LEGACY_COLUMNS)
+
+
 def export_job(spark: SparkSession, tables: dict, out: str) -> DataFrame:
     """Dump stored tables as CSV (null as ``NA``), one folder per table and submission.
 

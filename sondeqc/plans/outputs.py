@@ -26,7 +26,7 @@ from sondeqc.plans.stages import Options, Stages
 from sondeqc.session import new_run_dir
 from sondeqc.sources.database import TARGET_SCHEMAS, ParquetTargets, conform_to_target
 from sondeqc.sources.store import read_store
-from sondeqc.sources.legacy import CATALOG_COLUMNS, catalog_series_files, legacy_load_plan
+from sondeqc.sources.legacy import CATALOG_COLUMNS, catalog_series_files
 from sondeqc.sources.logger_csv import read_logger_csv
 from sondeqc.sources.tables import load_inputs
 
@@ -105,11 +105,6 @@ def catalog_files(spark, folder) -> DataFrame:
     return catalog_series_files(load_inputs(spark, folder).file_listing).select(*CATALOG_COLUMNS)
 
 
-def legacy_dump_plan(spark, folder) -> DataFrame:
-    """Series files of a legacy dump with their identity and audit file, ready to load."""
-    return legacy_load_plan(load_inputs(spark, folder).file_listing)
-
-
 # ------------------------------------------------------------------ series bookkeeping
 def list_series(spark, folder) -> DataFrame:
     """Audited series with audit counts and whether readings exist."""
