@@ -53,6 +53,11 @@ def epoch_seconds(col) -> Column:
     return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _c(col))
 
 
+def time_bucket(col, seconds: int) -> Column:
+    """Number of the stretch of ``seconds`` that an NTZ instant lies in."""
+    return F.floor(epoch_seconds(col) / seconds)
+
+
 def utc_offset_minutes(ts_utc, zone: str = DEFAULT_ZONE) -> Column:
     """Civil minus UTC at the instant, in minutes (-420 for PDT)."""
     c = _c(ts_utc)

@@ -1,8 +1,8 @@
 """Collocations: phrases of two to four words that belong together, ranked within each language.
 
 **Counting.** A phrase is only as frequent as its least frequent part. So words are counted first, then pairs of frequent
-words, then everything whose pairs are frequent. Frequent hashes travel to the tasks as a bitmap of fixed size. It may let
-too much through but never too little, and the last count is of the phrases themselves, so counts are exact.
+words, and so on, all by short hashes. The frequent ones travel to the tasks as a bitmap of fixed size. It may let too much
+through but never too little, and the last count is of the phrases themselves, so counts are exact.
 
 **Scoring.** The frequent phrases are kept as two sorted streams, one ordered by the words from the left and one by the words
 from the right. In the first, what a phrase begins with stands before it, and the last shorter entries are its left parts; the
@@ -24,13 +24,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sondeqc.llm.common import table, written
-from sondeqc.llm.words import chunks, mix, signed, words
+from sondeqc.llm.words import chunks, mix, ngram_hashes, words
 
 LONGEST = 4
 #: Bits in a bitmap of frequent hashes (16 MB), a power of 2.
 BITS = 1 << 27
-#: Groups whose best phrases are found before those of a language.
-GROUPS = 64
+#: Bytes of text whose phrases one task tallies together, and phrases that a task tallies before it passes them on.
+GROUP_BYTES, TALLIED = 1 << 25, 1 << 21
+#: Parts of a language whose best phrases are found before its own.
+PARTS = 64
 
 _BREAK = np.zeros(256, bool)
 _BREAK[[*range(10, 14), *b".,;:!?"]] = True
@@ -57,8 +59,10 @@ class _Chunk:
         """Whether the ``n`` words from each place on lie in one piece."""
         return self.piece[n - 1 :] == self.piece[: max(self.n - n + 1, 0)]
 
-    def pairs(self) -> np.ndarray:
-        return mix(self.hashes[:-1] * _U(0x9E3779B97F4A7C15) + self.hashes[1:])
+    def keys(self, n: int, groups: int) -> np.ndarray:
+        """A number for the ``n`` words from each place on: its group above, 32 bits of hash below."""
+        found = mix(ngram_hashes(self.hashes, n) + _U(n))
+        return (found >> _U(32)) % _U(groups) << _U(32) | found & _U(0xFFFFFFFF)
 
     def texts(self) -> pa.Array:
         """The words as strings."""
@@ -68,6 +72,7 @@ class _Chunk:
 
 
 def _bits(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    keys = mix(keys)
     return (keys & _U(bits - 1)).astype(np.int64), (keys >> _U(32) & _U(bits - 1)).astype(np.int64)
 
 
@@ -78,20 +83,79 @@ def _held(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
     return out
 
 
-def _hashes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Hashes and counts of the words or, given frequent words, of the pairs of such."""
+def _keys(batches: Iterator[pa.RecordBatch], n: int, bitmap: np.ndarray, groups: int) -> Iterator[np.ndarray]:
+    """Keys of the phrases of ``n`` words whose first and last ``n - 1`` words are frequent, some texts at a time."""
     for batch in chunks(batches):
         chunk = _Chunk(batch)
-        keys = mix(chunk.hashes)
-        if frequent is not None:
-            good = _held(keys, frequent)
-            keys = chunk.pairs()[chunk.together(2) & good[:-1] & good[1:]] if chunk.n > 1 else keys[:0]
-        keys, many = np.unique(keys, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(signed(keys)), pa.array(many)], ["key", "many"])
+        if chunk.n >= n:
+            good = chunk.together(n)
+            if n > 1:
+                shorter = _held(chunk.keys(n - 1, groups), bitmap)
+                good = good & shorter[:-1] & shorter[1:]
+            yield chunk.keys(n, groups)[good]
+
+
+def _packed(keys: np.ndarray) -> bytes:
+    """Ascending 32-bit numbers as their differences, all lowest bytes first: the high ones are nearly all zero and compress."""
+    return np.diff(keys, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(held: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(held, np.uint8).reshape(4, -1).T).view(np.uint32).ravel().cumsum(dtype=np.uint32)
+
+
+def _tally(batches: Iterator[pa.RecordBatch], n: int, bitmap: np.ndarray, groups: int, least: int) -> Iterator[pa.RecordBatch]:
+    """Sorted keys and their counts in a row for each group. No count above ``least`` matters, so few bytes hold it."""
+    kind = np.min_scalar_type(least)
+
+    def rows(held: list[np.ndarray]) -> pa.RecordBatch:
+        keys, many = np.unique(np.concatenate(held), return_counts=True)
+        many = np.minimum(many, least).astype(kind)
+        group = (keys >> _U(32)).astype(np.int64)
+        cuts = np.flatnonzero(np.diff(group, prepend=-1))
+        parts = list(zip(cuts, [*cuts[1:], len(keys)]))
+        low = keys.astype(np.uint32)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(group[cuts]), pa.array([_packed(low[a:b]) for a, b in parts], pa.binary()), pa.array([many[a:b].tobytes() for a, b in parts], pa.binary())],
+            ["group", "keys", "many"])
+
+    held, size = [], 0
+    for keys in _keys(batches, n, bitmap, groups):
+        held.append(keys)
+        size += len(keys)
+        if size > TALLIED:
+            yield rows(held)
+            held, size = [], 0
+    if size:
+        yield rows(held)
+
+
+def _frequent(key: tuple, table: pa.Table, least: int, bits: int) -> pa.Table:
+    """Places in the bitmap of a group's keys that occur at least ``least`` times over all tasks."""
+    low = np.concatenate([_unpacked(x) for x in table.column("keys").to_pylist()])
+    many = np.concatenate([np.frombuffer(x, np.min_scalar_type(least)) for x in table.column("many").to_pylist()])
+    order = np.argsort(low, kind="stable")
+    low, many = low[order], many[order].astype(np.int64)
+    first = np.flatnonzero(np.diff(low.astype(np.int64), prepend=-1))
+    keys = low[first][np.add.reduceat(many, first) >= least].astype(np.uint64) | _U(key[0].as_py() << 32)
+    return pa.table({"at": np.concatenate(_bits(keys, bits)) + 1})  # Spark counts bits from 1
+
+
+def _bitmap(docs: DataFrame, least: int, bits: int, groups: int) -> np.ndarray:
+    """A bitmap that holds two bits for every frequent phrase."""
+    out = np.zeros(max(bits, 1 << 15) // 8, np.uint8)
+    for n in range(1, LONGEST + 1):
+        tallies = docs.mapInArrow(partial(_tally, n=n, bitmap=out[: bits // 8], groups=groups, least=least), "group long, keys binary, many binary")
+        at = tallies.groupBy("group").applyInArrow(lambda key, table: _frequent(key, table, least, bits), "at long")
+        parts = at.groupBy(F.bitmap_bucket_number("at").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("held"))
+        for row in parts.collect():  # `bits` in all
+            held = np.frombuffer(row["held"], np.uint8)
+            out[(row["part"] - 1) * len(held) :][: len(held)] |= held
+    return out[: bits // 8]
 
 
-def _phrases(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, pairs: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Phrases without a rare word or pair, with their counts, and the number of words as the count of the empty phrase."""
+def _phrases(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray, groups: int) -> Iterator[pa.RecordBatch]:
+    """Phrases in the bitmap with their counts, and the number of words as the count of the empty phrase."""
     for batch in chunks(batches):
         chunk = _Chunk(batch)
         if not chunk.n:
@@ -101,12 +165,10 @@ def _phrases(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, pairs: np.
         size = int(code.max()) + 1
         every = np.bincount(chunk.lang, minlength=len(chunk.langs.dictionary))
         yield pa.RecordBatch.from_arrays([chunk.langs.dictionary, pa.array([""] * len(every)), pa.array(every)], ["lang", "phrase", "many"])
-        good = _held(mix(chunk.hashes), frequent)
-        joined = _held(chunk.pairs(), pairs) & good[:-1] & good[1:] if chunk.n > 1 else good[:0]
         keys = chunk.lang.astype(np.int64)
         for n in range(1, min(LONGEST, chunk.n) + 1):
-            if n > 1:
-                good = good[:-1] & joined[n - 2 :] & chunk.together(n)
+            held = chunk.together(n) & _held(chunk.keys(n, groups), bitmap)
+            good = held if n == 1 else held & good[:-1] & good[1:]
             # equal phrases get equal numbers: those of the words before the last, and the last
             at = np.flatnonzero(good)
             _, first, same, many = np.unique(keys[at] * size + code[at + n - 1], return_index=True, return_inverse=True, return_counts=True)
@@ -117,19 +179,6 @@ def _phrases(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, pairs: np.
             yield pa.RecordBatch.from_arrays([chunk.langs.dictionary.take(pa.array(chunk.lang[first])), phrase.cast(pa.string()), pa.array(many)], ["lang", "phrase", "many"])
 
 
-def _bitmap(counts: DataFrame, least: int, bits: int) -> np.ndarray:
-    """A bitmap in which the keys counted at least ``least`` times have two bits each."""
-    frequent = counts.groupBy("key").agg(F.sum("many").alias("many")).where(F.col("many") >= least)
-    places = [key.bitwiseAND(F.lit(bits - 1)) + 1 for key in (F.col("key"), F.shiftrightunsigned("key", 32))]  # counted from 1
-    at = frequent.select(F.explode(F.array(*places)).alias("at"))
-    parts = at.groupBy(F.bitmap_bucket_number("at").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("held"))
-    out = np.zeros(max(bits, 1 << 15) // 8, np.uint8)
-    for row in parts.toLocalIterator():  # `bits` in all
-        held = np.frombuffer(row["held"], np.uint8)
-        out[(row["part"] - 1) * len(held) :][: len(held)] = held
-    return out[: bits // 8]
-
-
 def phrase_counts(docs: DataFrame, least: int = 30, bits: int = BITS) -> DataFrame:
     """``lang, phrase, many`` of all words and phrases of up to four words that occur ``least`` times in their language.
 
@@ -137,9 +186,9 @@ def phrase_counts(docs: DataFrame, least: int = 30, bits: int = BITS) -> DataFra
     counts all words. A null text is empty, a null language ``und``.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    frequent = _bitmap(docs.mapInArrow(partial(_hashes, frequent=None), "key long, many long"), least, bits)
-    pairs = _bitmap(docs.mapInArrow(partial(_hashes, frequent=frequent), "key long, many long"), least, bits)
-    found = docs.mapInArrow(partial(_phrases, frequent=frequent, pairs=pairs), "lang string, phrase string, many long")
+    groups = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES + 16
+    bitmap = _bitmap(docs, least, bits, groups)
+    found = docs.mapInArrow(partial(_phrases, bitmap=bitmap, groups=groups), "lang string, phrase string, many long")
     return found.groupBy("lang", "phrase").agg(F.sum("many").alias("many")).where((F.col("many") >= least) | (F.col("phrase") == ""))
 
 
@@ -210,7 +259,7 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, bits: int =
 
     # a language may hold most phrases, so the best of each group go on to the last choice
     best = [F.desc("score"), F.desc("a"), "phrase"]
-    group = F.pmod(F.xxhash64("phrase"), F.lit(GROUPS))
+    group = F.pmod(F.xxhash64("phrase"), F.lit(PARTS))
     some = scored.withColumn("rank", F.row_number().over(Window.partitionBy("lang", group).orderBy(*best))).where(F.col("rank") <= top)
     ranked = some.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*best)).cast("long")).where(F.col("rank") <= top)
     every = counts.where("phrase = ''").select("lang", F.col("many").alias("n"))

@@ -7,6 +7,7 @@ parts that it met and asks the tokenizer only for new ones.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,9 @@ from tokenizers import Tokenizer
 from sondeqc.llm.words import WHITE_SPACE, chunks
 
 #: Parts whose ids a task remembers, and parts sent to the tokenizer in one text.
-KNOWN, TOGETHER = 400_000, 500
+KNOWN, TOGETHER = 500_000, 500
+#: Bytes of text encoded at once: the more, the more parts are equal.
+SLICE = 1 << 22
 #: Stands between parts in such a text. Parts that hold it are encoded one by one.
 _MARK = "\x01"
 
@@ -56,6 +59,7 @@ class Encoder:
     """Ids of texts, with a bounded memory of parts."""
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; more threads only take memory
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # control strings in a text are ordinary text
         self.mark = self._ids([_MARK])[0]
@@ -123,5 +127,5 @@ class Encoder:
 def encoded(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of the batches with the ids of their column ``text`` and the bounds of each row's ids."""
     encoder = Encoder(path)
-    for batch in chunks(batches):
+    for batch in chunks(batches, size=SLICE):
         yield batch, *encoder.encode(batch.column("text"))

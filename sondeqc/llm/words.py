@@ -26,13 +26,13 @@ _LOW_BYTES = np.array([(1 << (8 * i)) - 1 for i in range(9)], np.uint64)
 _LONG_WORD = 256
 
 
-def chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Slices of the batches holding about ``CHUNK_BYTES`` of text each; a longer text is a slice of its own."""
+def chunks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches holding about ``size`` bytes of text each; a longer text is a slice of its own."""
     for batch in batches:
         if not batch.num_rows:
             continue
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes.astype(np.int64)) // CHUNK_BYTES
+        part = np.cumsum(sizes.astype(np.int64)) // size
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)

@@ -1,9 +1,9 @@
 """Logger readings: wide sheets to long series, clock correction and positions.
 
-A series is ``K = (submission_id, logger_id, parameter)``. All per-series work
-is expressed as windows partitioned by ``K``; a series is one delivery of one
-logger (a year of 15-minute data is 35,040 rows), so one series fits a task
-while the number of series carries the parallelism.
+A series is ``K = (submission_id, logger_id, parameter)``. Series differ much in
+length: a continuous monitor delivers many times the readings of others. Work
+along a series is therefore cut into stretches of time of bounded length, each
+a group of its own, and only a row for each stretch crosses between them.
 """
 
 from __future__ import annotations
@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sondeqc.functions import (DEFAULT_ZONE, add_minutes, blank_to_null, civil_to_utc, combine_date_time,
-                               normalize_id, spans_offset_change)
+                               normalize_id, spans_offset_change, time_bucket)
 from sondeqc.operators.clean import parameter_codes
 
 K = ["submission_id", "logger_id", "parameter"]
 
-
-def series_window(*order):
-    return Window.partitionBy(*K).orderBy(*order)
+#: Length of the stretches of time that readings are sorted in: 30 days are 21,600 readings every 2 minutes.
+BUCKET_SECONDS = 30 * 86400
 
 
 def unpivot_parameters(sheets: DataFrame, parameters: DataFrame) -> DataFrame:
@@ -48,27 +47,46 @@ def unpivot_parameters(sheets: DataFrame, parameters: DataFrame) -> DataFrame:
                     F.upper(blank_to_null("dql")).alias("submitted_grade")))
 
 
-def fix_logger_clock(readings: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Logger clock to UTC with the offset in force at each series' first reading.
+def fix_logger_clock(readings: DataFrame, zone: str = DEFAULT_ZONE, delivery: str | None = None,
+                     bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Logger clock to UTC with the offset in force at the first reading, and the readings numbered.
+
+    Loggers ignore daylight saving, so one offset holds for a whole series. If its readings came in several
+    deliveries, ``delivery`` names the column that tells them apart: each has an offset of its own, and of readings at
+    one instant those of the first delivery (in text order) come first.
 
-    Loggers ignore daylight saving, so one offset holds for the whole series.
-    Also numbers the readings (``pos``, 1-based by ``(ts, seq)``) and marks the
-    first reading of each repeated timestamp, all in one sort per series: the
-    offset is constant within a series, so wall-clock order is UTC order.
+    Adds ``ts``, ``offset_hours``, ``clock_change`` (the series spans a daylight-saving change) and what
+    :func:`number_readings` adds.
     """
-    w = series_window("wall_ts", "seq")
-    first_wall = F.min("wall_ts").over(Window.partitionBy(*K))
-    df = (readings
-          .withColumn("_first_wall", first_wall)
-          .withColumn("pos", F.row_number().over(w).cast("long"))
-          .withColumn("first_at_ts", F.coalesce(F.lag("wall_ts").over(w) != F.col("wall_ts"), F.lit(True))))
-    offset = F.timestamp_diff("MINUTE", civil_to_utc("_first_wall", zone), F.col("_first_wall"))
-    df = (df.withColumn("_offset_min", offset.cast("int"))
+    clock = K + ([delivery] if delivery else [])
+    first = readings.groupBy(*clock).agg(F.min("wall_ts").alias("_first_wall"))
+    offset = F.timestamp_diff("MINUTE", civil_to_utc("_first_wall", zone), F.col("_first_wall")).cast("int")
+    first = first.select(*clock, offset.alias("_offset_min"))
+    df = (readings.join(first, clock)
           .withColumn("ts", add_minutes(F.col("wall_ts"), -F.col("_offset_min")))
-          .withColumn("offset_hours", (F.col("_offset_min") / 60).cast("int")))
-    bounds = df.groupBy(*K).agg(F.min("ts").alias("_t0"), F.max("ts").alias("_t1"))
-    bounds = bounds.select(*K, spans_offset_change("_t0", "_t1", zone).alias("clock_change"))
-    return df.join(bounds, K).drop("_first_wall", "_offset_min")
+          .withColumn("offset_hours", (F.col("_offset_min") / 60).cast("int")).drop("_offset_min"))
+    numbered = number_readings(df, [delivery, "seq"] if delivery else ["seq"], bucket_seconds)
+    return (numbered.withColumn("clock_change", spans_offset_change("_t0", "_t1", zone)).drop("_t0", "_t1"))
+
+
+def number_readings(readings: DataFrame, order: list[str], bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Number the readings of each series from 1 by ``ts`` and ``order`` (``pos``).
+
+    A series may be far longer than others, so only the readings of one stretch of time are sorted together. Each
+    stretch goes on from the number of readings before it, a running sum over a row for each stretch.
+    ``first_at_ts`` marks the first reading of each instant; ``_t0`` and ``_t1`` are the series' first and last one.
+    """
+    df = readings.withColumn("_bucket", time_bucket("ts", bucket_seconds))
+    stretches = df.groupBy(*K, "_bucket").agg(F.count(F.lit(1)).alias("_n"), F.min("ts").alias("_t0"), F.max("ts").alias("_t1"))
+    series = Window.partitionBy(*K)
+    before = F.sum("_n").over(series.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
+    stretches = stretches.select(*K, "_bucket", F.coalesce(before, F.lit(0)).alias("_before"),
+                                 F.min("_t0").over(series).alias("_t0"), F.max("_t1").over(series).alias("_t1"))
+    w = Window.partitionBy(*K, "_bucket").orderBy("ts", *order)
+    return (df.join(stretches, K + ["_bucket"])
+            .withColumn("pos", F.col("_before") + F.row_number().over(w))
+            .withColumn("first_at_ts", F.coalesce(F.lag("ts").over(w) != F.col("ts"), F.lit(True)))
+            .drop("_bucket", "_before"))
 
 
 def detect_clock_change(clocked: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:

@@ -2,9 +2,11 @@
 
 For reading position ``p`` let ``L`` be the last anchor at or before ``p`` and
 ``R`` the first after it. Anchors are first reduced to one row per position
-with their neighbors (``lag``/``lead`` over the small anchor table); each
-reading then picks up its ``L`` by ``last(ignorenulls)`` over the series
-window, so the cost is one sort of the readings, never a range join.
+with their neighbors (``lag``/``lead`` over the small anchor table). An anchor
+speaks for the readings from its own position up to the next anchor. This
+interval is cut at every ``BUCKET`` positions, so that each reading finds its
+anchor by an equi-join on the bucket of its position: the readings are never
+sorted, and no task holds more than a bucket of one series.
 """
 
 from __future__ import annotations
@@ -15,6 +17,9 @@ from pyspark.sql import functions as F
 from sondeqc.functions import worst
 from sondeqc.operators.readings import K
 
+#: Positions whose readings are joined with their anchors together.
+BUCKET = 16384
+
 
 def audit_anchors(graded_audits: DataFrame) -> DataFrame:
     """Per series and position: ``g_in`` (earliest audit there), ``g_out`` (latest), count, neighbors."""
@@ -40,12 +45,23 @@ def _with_neighbors(a: DataFrame) -> DataFrame:
             .withColumn("n_anchors", F.count(F.lit(1)).over(Window.partitionBy(*K))))
 
 
-def _anchor_struct(prefix: str) -> F.Column:
-    return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in
-                      ["pos", "g_in", "g_out", "n_at", "prev_pos", "next_pos", "next_g_in", "n_anchors"]])
+def _anchored(readings: DataFrame, anchors: DataFrame, name: str, bucket: int) -> DataFrame:
+    """Add the last anchor at or before each reading as a struct ``name``.
+
+    Beyond a series' last anchor only the reading at the anchor itself gets it; no rule needs it further on.
+    """
+    columns = ["pos", "g_in", "g_out", "n_at", "prev_pos", "next_pos", "next_g_in"]
+    end = F.coalesce("next_pos", F.col("pos") + 1)
+    pieces = anchors.select(
+        *[F.col(c).alias(f"_{c}") for c in K], F.struct(*columns).alias(name), F.col("pos").alias("_from"), end.alias("_to"),
+        F.explode(F.sequence(F.floor(F.col("pos") / bucket), F.floor((end - 1) / bucket))).alias("_part"))
+    same = [F.col(c) == F.col(f"_{c}") for c in K]
+    here = [F.floor(F.col("pos") / bucket) == F.col("_part"), F.col("pos") >= F.col("_from"), F.col("pos") < F.col("_to")]
+    return readings.join(pieces, [*same, *here], "left").select(*readings.columns, name)
 
 
-def spread_grades(readings: DataFrame, audit_anchor: DataFrame | None, check_anchor: DataFrame | None) -> DataFrame:
+def spread_grades(readings: DataFrame, audit_anchor: DataFrame | None, check_anchor: DataFrame | None,
+                  bucket: int = BUCKET) -> DataFrame:
     """Add ``audit_grade`` and/or ``check_grade`` to readings (``K, pos``).
 
     Audits, with ``L`` and ``R``: when both exist and ``R - L > 1`` the worse
@@ -56,13 +72,9 @@ def spread_grades(readings: DataFrame, audit_anchor: DataFrame | None, check_anc
     or more follow the audit rule except that ``p = L`` always keeps ``g(L)``.
     """
     df = readings
-    w = Window.partitionBy(*K).orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*K).orderBy("pos").rowsBetween(Window.unboundedPreceding,
-                                                               Window.unboundedFollowing)
     p = F.col("pos")
     if audit_anchor is not None:
-        aa = audit_anchor.select(*K, "pos", _anchor_struct("").alias("_aa"))
-        df = df.join(aa, K + ["pos"], "left").withColumn("_aL", F.last("_aa", ignorenulls=True).over(w))
+        df = _anchored(df, audit_anchor, "_aL", bucket)
         L = F.col("_aL")
         rule1 = L["next_pos"].isNotNull() & ((L["next_pos"] - L["pos"]) > 1)
         keep_at_l = (p == L["pos"]) & ((L["n_at"] > 1) | (L["prev_pos"].isNotNull() & ((L["pos"] - L["prev_pos"]) > 1)))
@@ -72,19 +84,15 @@ def spread_grades(readings: DataFrame, audit_anchor: DataFrame | None, check_anc
              .otherwise(F.lit("E")))
         df = df.withColumn("audit_grade", g)
     if check_anchor is not None:
-        ca = check_anchor.select(*K, "pos", _anchor_struct("").alias("_ca"))
-        df = (df.join(ca, K + ["pos"], "left")
-              .withColumn("_cL", F.last("_ca", ignorenulls=True).over(w))
-              .withColumn("_cAny", F.first("_ca", ignorenulls=True).over(whole)))
-        L, any_ = F.col("_cL"), F.col("_cAny")
-        single_g = any_["g_out"]
-        single = F.when(p == any_["pos"], single_g).when(single_g == "A", F.lit("B")).otherwise(single_g)
+        only = check_anchor.where("n_anchors = 1").select(*K, F.struct("pos", "g_out").alias("_only"))
+        df = _anchored(df, check_anchor, "_cL", bucket).join(only, K, "left")
+        L, one = F.col("_cL"), F.col("_only")
+        single = F.when((p != one["pos"]) & (one["g_out"] == "A"), F.lit("B")).otherwise(one["g_out"])
         rule1 = L["next_pos"].isNotNull() & ((L["next_pos"] - L["pos"]) > 1)
-        g = (F.when(any_.isNull(), F.lit("E"))
-             .when(any_["n_anchors"] == 1, single)
+        g = (F.when(one.isNotNull(), single)
              .when(L.isNull(), F.lit("E"))
              .when(rule1, worst(L["g_out"], L["next_g_in"]))
              .when(p == L["pos"], L["g_out"])
              .otherwise(F.lit("E")))
         df = df.withColumn("check_grade", g)
-    return df.drop("_aa", "_aL", "_ca", "_cL", "_cAny")
+    return df.drop("_aL", "_cL", "_only")

@@ -58,7 +58,9 @@ def _brute(readings, t):
     return {"prev_le": pick(le, max), "prev_lt": pick(lt, max), "next_ge": pick(ge, min), "next_gt": pick(gt, min)}
 
 
-def test_neighbors_match_brute_force(spark):
+@pytest.mark.parametrize("bucket_seconds", [600, 1200, 86400])
+def test_neighbors_match_brute_force(spark, bucket_seconds):
+    """Probes and repeated readings lie on the edges of the stretches, too, and some stretches are empty."""
     rnd = random.Random(7)
     base = datetime(2024, 6, 1)
     times = sorted(base + timedelta(minutes=rnd.choice([0, 10, 10, 20, 30, 30, 30, 50])) for _ in range(12))
@@ -66,7 +68,7 @@ def test_neighbors_match_brute_force(spark):
     probes_t = [base + timedelta(minutes=m) for m in (-5, 0, 5, 10, 30, 45, 50, 70)]
     schema = T.StructType(K_FIELDS + [T.StructField("pid", T.LongType()), T.StructField("t", T.TimestampNTZType())])
     probes = spark.createDataFrame([(*KEY, i, t) for i, t in enumerate(probes_t)], schema)
-    got = {int(row.pid): row for row in neighbors(r, probes, "pid", "t").collect()}
+    got = {int(row.pid): row for row in neighbors(r, probes, "pid", "t", bucket_seconds).collect()}
     readings = list(enumerate(times, start=1))
     for i, t in enumerate(probes_t):
         want = _brute(readings, t)

@@ -36,6 +36,26 @@ def test_positions_follow_time_then_source_order(spark):
     assert pos == {1: 1, 2: 2, 0: 3}
 
 
+@pytest.mark.parametrize("bucket_seconds", [900, 1800, 86400])
+def test_positions_go_on_across_stretches_of_time(spark, bucket_seconds):
+    t = datetime(2024, 6, 1, 10)
+    minutes = [0, 15, 15, 15, 30, 300, 299, 301, 301, 15]
+    df = fix_logger_clock(_wall(spark, [t + timedelta(minutes=m) for m in minutes]), bucket_seconds=bucket_seconds)
+    order = sorted(range(len(minutes)), key=lambda i: (minutes[i], i))
+    found = df.orderBy("pos").collect()
+    assert [(r.pos, r.seq) for r in found] == [(n, i) for n, i in enumerate(order, 1)]
+    assert [r.seq for r in found if r.first_at_ts] == [0, 1, 4, 6, 5, 7]
+
+
+def test_each_delivery_has_its_own_offset(spark):
+    """A file begun in winter keeps standard time when read on into summer; one begun in summer doesn't."""
+    wall = _wall(spark, [datetime(2024, 3, 1, 12), datetime(2024, 4, 1, 11), datetime(2024, 4, 1, 12)])
+    df = wall.withColumn("file", F.when(F.col("seq") < 2, "a").otherwise("b"))
+    found = fix_logger_clock(df, delivery="file").orderBy("pos").collect()
+    assert [(r.seq, r.ts.hour, r.offset_hours) for r in found] == [(0, 20, -8), (1, 19, -8), (2, 19, -7)]
+    assert [r.first_at_ts for r in found] == [True, True, False]
+
+
 def test_zone_labels_ignore_the_session_zone(spark):
     df = spark.createDataFrame([(datetime(2024, 1, 15, 12),), (datetime(2024, 7, 15, 12),), (None,)],
                                "ts timestamp_ntz")

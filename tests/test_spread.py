@@ -32,14 +32,15 @@ def _grades(df, col):
     return "".join(r[col] for r in df.orderBy("pos").select(col).collect())
 
 
+@pytest.mark.parametrize("bucket", [1, 2, 100])
 @pytest.mark.parametrize("anchors,expected", [
     ([(1, "A"), (4, "B"), (7, "A")], "BBBBBBA"),
     ([(2, "A"), (4, "C"), (6, "E")], "ECCEEEE"),
     ([(1, "A"), (2, "A"), (6, "B")], "EBBBBBE"),
     ([(1, "A"), (5, "A"), (6, "A")], "AAAAAEE"),
 ])
-def test_audit_spreading(spark, anchors, expected):
-    out = spread_grades(_readings(spark), audit_anchors(_audits(spark, anchors)), None)
+def test_audit_spreading(spark, anchors, expected, bucket):
+    out = spread_grades(_readings(spark), audit_anchors(_audits(spark, anchors)), None, bucket)
     assert _grades(out, "audit_grade") == expected
 
 
@@ -49,6 +50,7 @@ def test_audits_sharing_a_position_keep_the_latest_grade(spark):
     assert _grades(out, "audit_grade")[0] == "C"
 
 
+@pytest.mark.parametrize("bucket", [2, 100])
 @pytest.mark.parametrize("anchors,expected", [
     ([(1, "A"), (4, "B"), (7, "A")], "BBBBBBA"),
     ([(2, "A"), (4, "C"), (6, "E")], "ECCEEEE"),
@@ -58,9 +60,9 @@ def test_audits_sharing_a_position_keep_the_latest_grade(spark):
     ([(3, "C")], "CCCCCCC"),
     ([], "EEEEEEE"),
 ])
-def test_check_spreading(spark, anchors, expected):
+def test_check_spreading(spark, anchors, expected, bucket):
     checks = _checks(spark, anchors)
-    out = spread_grades(_readings(spark), None, check_anchors(checks))
+    out = spread_grades(_readings(spark), None, check_anchors(checks), bucket)
     assert _grades(out, "check_grade") == expected
 
 
