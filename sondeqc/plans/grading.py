@@ -14,13 +14,13 @@ driver. Inputs grading cannot use are routed to a ``rejects`` table.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sondeqc.functions import DEFAULT_ZONE, apply_submitted, combine_audit_check
+from sondeqc.functions import DEFAULT_ZONE, apply_submitted, civil_date, combine_audit_check, normalize_id
 from sondeqc.operators.anomalies import ANOMALY_LIMITS, anomaly_expr, with_daily_raw
 from sondeqc.operators.audits import audit_difference, grade_audits, label_audit_roles, match_audits
 from sondeqc.operators.checks import grade_checks, match_checks, worst_check_per_reading
@@ -156,9 +156,39 @@ def csv_cleaned(inp: Inputs, zone: str = DEFAULT_ZONE, parameter: str = "TEMP")
     return c, unmatched
 
 
+def with_csv_files(c: Cleaned, lines: DataFrame, zone: str = DEFAULT_ZONE, parameter: str = "TEMP") -> Cleaned:
+    """Cleaned inputs whose series hold the readings of sheets and of CSV files together.
+
+    A file ``<logger>_<station>_<yyyyMMdd>.csv`` belongs to the submission whose site sheet lists that logger at that
+    station and which has an audit of the logger's temperature on that day. Files that fit no submission, or several,
+    are rejects. ``delivery`` tells the readings apart: empty for sheets, else the file's name.
+    """
+    part = F.split(F.regexp_replace("file_name", r"(?i)\.csv$", ""), "_")
+    files = lines.select("file_name").distinct().select(
+        "file_name", normalize_id(F.get(part, 0)).alias("logger_id"), normalize_id(F.get(part, 1)).alias("station_id"),
+        F.try_to_timestamp(F.get(part, 2), F.lit("yyyyMMdd")).cast("date").alias("day"))
+    audited = c.audits.where(F.col("parameter") == parameter).select("submission_id", "logger_id", civil_date("audit_ts", zone).alias("day"))
+    fits = (files.join(c.sites.select("submission_id", "logger_id", "station_id").distinct(), ["logger_id", "station_id"])
+            .join(audited.distinct(), ["submission_id", "logger_id", "day"], "left_semi")
+            .groupBy("file_name").agg(F.count_distinct("submission_id").alias("n"), F.min("submission_id").alias("submission_id")))
+    unclear = files.join(fits.where("n = 1"), "file_name", "left_anti").join(fits.select("file_name", "n"), "file_name", "left").select(
+        F.lit(None).cast("string").alias("submission_id"), F.lit("csv_lines").alias("source"), F.col("file_name").alias("item"),
+        "logger_id", F.lit(parameter).alias("parameter"), F.when(F.col("n") > 1, "several_submissions").otherwise("no_submission").alias("reason"))
+    delivered = (c.csv_readings.where("value is not null").join(fits.where("n = 1"), "file_name")
+                 .select("submission_id", "logger_id", F.lit(parameter).alias("parameter"), "seq", "wall_ts", "value",
+                         F.lit(None).cast("string").alias("submitted_grade"), F.col("file_name").alias("delivery")))
+    return replace(c, readings=c.readings.withColumn("delivery", F.lit("")).unionByName(delivered),
+                   unknown=c.unknown.select(*REJECT_COLUMNS).unionByName(unclear))
+
+
 def grade(c: Cleaned, zone: str = DEFAULT_ZONE) -> Graded:
-    """Grade every gradable series of the cleaned inputs."""
-    clocked = materialize(fix_logger_clock(c.readings, zone), "readings")
+    """Grade every gradable series of the cleaned inputs.
+
+    If readings have a ``delivery``, ``seq`` becomes the position in the series: rows of different files have equal numbers.
+    """
+    delivery = "delivery" if "delivery" in c.readings.columns else None
+    clocked = fix_logger_clock(c.readings, zone, delivery)
+    clocked = materialize(clocked.withColumn("seq", F.col("pos")) if delivery else clocked, "readings")
     roles = label_audit_roles(c.audits, zone)
     listed = list_series(c.audits, clocked)
     # one row per audit, but found by sorting every reading: written once, since the

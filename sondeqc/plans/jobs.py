@@ -5,6 +5,8 @@
 * ``edit_job``: reviewer rules rewrite the edited submissions of the store.
 * ``transfer_job``: oxygen grades copied to the saturation series in the store.
 * ``summarize_job``: statistics and publication tables, plus CSV summaries.
+* ``deliveries_job``: readings of sheets and of CSV files graded and summarized together.
+* ``grade_version``, ``edit_version``: grading and reviewer rules for a store whose tables change together.
 * ``upload_job``: the exchange upload files and the rejected duplicates.
 * ``legacy_job``: a legacy folder of CSV files per series -> readings, audits and missing files in the store.
 * ``export_job``: every stored table dumped as CSV per submission.
@@ -16,6 +18,7 @@ input leaves the same store.
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +28,14 @@ from sondeqc.operators import edits as ed
 from sondeqc.operators import publish as pub
 from sondeqc.operators.readings import K, detect_clock_change
 from sondeqc.plans.grading import GRADED_AUDIT_COLUMNS, GRADED_COLUMNS, csv_cleaned, grade
-from sondeqc.plans.stages import LookbackStages, Options, Stages
+from sondeqc.plans.stages import DeliveryStages, LookbackStages, Options, Stages
 from sondeqc.functions import zone_label
 from sondeqc.session import materialize
 from sondeqc.sources.database import load_tables
 from sondeqc.sources.legacy import AUDITS_FILE, READINGS_FILE, catalog_series_files, read_dump, typed
 from sondeqc.sources.store import export_csv, read_csv_export, read_store, write_store
 from sondeqc.sources.tables import Inputs, load_inputs
+from sondeqc.sources.versions import open_store, replace_together
 
 GRADED = "graded"
 GRADED_AUDITS = "graded_audits"
@@ -43,6 +47,12 @@ def _path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def _delivered(inp: Inputs) -> DataFrame:
+    """Every submission that the inputs hold anything of."""
+    tables = (inp.site_sheet, inp.field_audits, inp.logger_sheets)
+    return reduce(DataFrame.union, [t.select("submission_id") for t in tables]).distinct()
+
+
 def snapshot_lookups(graded: DataFrame, criteria: DataFrame, parameters: DataFrame, root: str) -> None:
     """Keep a copy of both lookup tables used for each submission.
 
@@ -64,7 +74,7 @@ def _write_grading(spark: SparkSession, g, inp, store: str, zone: str, form: str
     (a suffix of the tables).
     """
     if processed is None:
-        processed = reduce(DataFrame.union, [t.select("submission_id") for t in (inp.site_sheet, inp.field_audits, inp.logger_sheets)]).distinct()
+        processed = _delivered(inp)
     graded = g.graded.select(*GRADED_COLUMNS)
     write_store(graded, path := _path(store, GRADED + form), processed=processed)
     stored = read_store(spark, path, graded.schema)
@@ -93,19 +103,51 @@ def grade_tables(spark: SparkSession, inp: Inputs, store: str, options: Options
 
 
 def store_contents(spark: SparkSession, store: str) -> DataFrame:
-    """Rows stored per submission, table and class: the grade of readings and audits, the reason of rejects."""
-    tables = (("readings", GRADED, "grade"), ("audits", GRADED_AUDITS, "grade"), ("rejects", REJECTS, "reason"))
-    counts = [read_store(spark, _path(store, path))
-              .groupBy("submission_id", F.lit(name).alias("table_name"), F.coalesce(column, F.lit("none")).alias("class"))
-              .agg(F.count(F.lit(1)).alias("n")) for name, path, column in tables]
+    """What a store holds, as :func:`contents` counts it."""
+    paths = {"readings": GRADED, "audits": GRADED_AUDITS, "rejects": REJECTS}
+    return contents({name: read_store(spark, _path(store, path)) for name, path in paths.items()})
+
+
+def contents(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows per submission, table and class: the grade of readings and audits, the reason of rejects."""
+    counts = [df.groupBy("submission_id", F.lit(name).alias("table_name"),
+                         F.coalesce("reason" if name == "rejects" else "grade", F.lit("none")).alias("class"))
+              .agg(F.count(F.lit(1)).alias("n")) for name, df in tables.items()]
     return reduce(DataFrame.unionByName, counts)
 
 
-def account_for_readings(sheets: DataFrame, kept: DataFrame, stored: DataFrame, sites: DataFrame) -> DataFrame:
+def grade_version(inp: Inputs, store: str, options: Options | None = None) -> dict:
+    """Grade the submissions in ``inp`` and replace their readings, audits and rejects in ``store`` together.
+
+    Returns the tables' schemas, by which :func:`open_store` reads them.
+    """
+    g = Stages(inp, options).grading
+    tables = {"readings": g.graded.select(*GRADED_COLUMNS), "audits": g.graded_audits.select(*GRADED_AUDIT_COLUMNS),
+              "rejects": g.rejects.withColumn("submission_id", F.coalesce("submission_id", F.lit("unknown")))}
+    replace_together(tables, store, _delivered(inp).union(tables["rejects"].select("submission_id")))
+    return {name: df.schema for name, df in tables.items()}
+
+
+def edited_version(spark: SparkSession, inp: Inputs, store: str, schemas: dict, zone: str) -> dict[str, DataFrame]:
+    """Readings and audits of ``store`` after reviewer rules; they aren't written yet."""
+    held = open_store(spark, store, schemas)
+    readings = ed.apply_grade_rules(held["readings"], ed.prepare_grade_rules(inp.grade_edits, zone))
+    audits = ed.apply_audit_rules(held["audits"], ed.prepare_audit_rules(inp.audit_edits, zone), held["readings"])
+    return {"readings": readings.select(*GRADED_COLUMNS), "audits": audits.select(*GRADED_AUDIT_COLUMNS)}
+
+
+def edit_version(spark: SparkSession, inp: Inputs, store: str, schemas: dict, options: Options | None = None) -> None:
+    """Apply reviewer rules to every submission of ``store``; readers find all of the result or none."""
+    edited = edited_version(spark, inp, store, schemas, (options or Options()).zone)
+    replace_together(edited, store, _delivered(inp))
+
+
+def account_for_readings(sheets: DataFrame, kept: DataFrame, graded: DataFrame, stored: DataFrame, sites: DataFrame) -> DataFrame:
     """Where every delivered sensor value of each submission went; fails if a submission doesn't add up.
 
-    ``kept`` are the long readings of ``sheets`` and ``stored`` the graded ones. Values are incomplete, not
-    graded, stored without a grade, repeats of an uploaded reading, or uploaded.
+    ``kept`` are the long readings of ``sheets``, ``graded`` those that came out of grading and ``stored`` what the store
+    holds after reviewers' edits. Values are incomplete, not graded, stored without a grade, repeats of an uploaded
+    reading, or uploaded. A reading that an edit loses is none of these, so its submission fails.
     """
     cells = sum((F.col(c).isNotNull().cast("long") for c in sheets.columns if c.lower().endswith("_r")), F.lit(0))
     count = F.count(F.lit(1))
@@ -114,7 +156,7 @@ def account_for_readings(sheets: DataFrame, kept: DataFrame, stored: DataFrame,
     parts = [
         sheets.groupBy("submission_id").agg(F.sum(cells).alias("delivered")),
         kept.groupBy("submission_id").agg(count.alias("_kept")),
-        kept.join(stored.select(*K, "seq").distinct(), [*K, "seq"], "left_anti").groupBy("submission_id").agg(count.alias("not_graded")),
+        kept.join(graded.select(*K, "seq").distinct(), [*K, "seq"], "left_anti").groupBy("submission_id").agg(count.alias("not_graded")),
         stored.where("grade is null").groupBy("submission_id").agg(count.alias("no_grade")),
         split,
     ]
@@ -155,8 +197,8 @@ def edit_job(spark: SparkSession, folder: str, store: str, options: Options | No
     a = audits.join(touched, "submission_id", "left_semi")
     a_edited = ed.apply_audit_rules(a, arules, g)
     a_edited = materialize(a_edited.select(*audits.columns))
-    write_store(edited, graded_path)
-    write_store(a_edited, audits_path)
+    write_store(edited, graded_path, processed=touched)
+    write_store(a_edited, audits_path, processed=touched)
     return edited
 
 
@@ -179,7 +221,21 @@ SUMMARY_TABLES = ("hourly", "daily", "deployments", "daily_activities", "activit
 def summarize_job(spark: SparkSession, folder: str, out: str, options: Options | None = None,
                   lookback: bool = False) -> DataFrame:
     """Statistics and publication tables for every sufficient series, written per submission."""
-    s = (LookbackStages if lookback else Stages)(load_inputs(spark, folder), options)
+    return _write_summary(spark, (LookbackStages if lookback else Stages)(load_inputs(spark, folder), options), out, lookback)
+
+
+def deliveries_job(spark: SparkSession, folder: str, store: str, out: str, options: Options | None = None) -> DataFrame:
+    """Grade the readings of sheets and CSV files together into ``store`` and summarize them into ``out``.
+
+    Returns the daily rows; ``from_csv`` marks series with a reading from a CSV file.
+    """
+    s = DeliveryStages(load_inputs(spark, folder), options)
+    _write_grading(spark, replace(s.grading, graded=s.graded, graded_audits=s.graded_audits), s.inp, store, s.o.zone)
+    files = s.grading.clocked.where("delivery <> ''").select(*K).distinct().withColumn("from_csv", F.lit(True))
+    return _write_summary(spark, s, out).join(files, K, "left").withColumn("from_csv", F.coalesce("from_csv", F.lit(False)))
+
+
+def _write_summary(spark: SparkSession, s: Stages, out: str, lookback: bool = False) -> DataFrame:
     daily = s.annotated if lookback else s.summary
     deployments = s.lookback_deployments if lookback else s.deployments
     tables = {
@@ -193,12 +249,12 @@ def summarize_job(spark: SparkSession, folder: str, out: str, options: Options |
         "audit_results": s.audit_results.select(*pub.AUDIT_RESULT_COLUMNS, "submission_id").distinct(),
     }
     for name, df in tables.items():
-        write_store(df, _path(out, name))
+        write_store(df, _path(out, name), processed=_delivered(s.inp))
     export_csv(read_store(spark, _path(out, "daily")), _path(out, "csv/daily"))
     export_csv(read_store(spark, _path(out, "deployments")), _path(out, "csv/deployments"))
     counts = s.screen.groupBy("submission_id").agg(F.count_if("sufficient").alias("valid_series"),
                                                    F.count_if(~F.col("sufficient")).alias("invalid_series"))
-    write_store(counts, _path(out, "series_counts"), spread=())
+    write_store(counts, _path(out, "series_counts"), spread=(), processed=_delivered(s.inp))
     snapshot_lookups(s.screen, s.inp.qc_criteria, s.inp.parameter_info, out)
     cols = (["submission_id", "station_id", "logger_id", "parameter", "date", "mean", "min", "max", "grade",
              "moving_avg", "comment", "has_history"] if lookback else

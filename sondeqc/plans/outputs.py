@@ -23,7 +23,7 @@ from sondeqc.operators.series import missing_loggers
 from sondeqc.functions import zone_label
 from sondeqc.plans import jobs
 from sondeqc.plans.stages import Options, Stages
-from sondeqc.session import new_run_dir
+from sondeqc.session import materialize, new_run_dir
 from sondeqc.sources.database import TARGET_SCHEMAS, ParquetTargets, conform_to_target
 from sondeqc.sources.store import read_store
 from sondeqc.sources.legacy import CATALOG_COLUMNS, catalog_series_files
@@ -550,9 +550,13 @@ def transfer_oxygen_grades_in_store(spark, folder) -> DataFrame:
 
 def graded_store_roundtrip(spark, folder) -> DataFrame:
     """Grade, edit and copy oxygen grades in one store; returns every reading that it then holds."""
-    from sondeqc.plans.grading import GRADED_COLUMNS
     store = _store(spark, "store")
     jobs.grade_job(spark, folder, store)
+    return _reviewed_store(spark, folder, store)
+
+
+def _reviewed_store(spark, folder, store) -> DataFrame:
+    from sondeqc.plans.grading import GRADED_COLUMNS
     jobs.edit_job(spark, folder, store)
     jobs.transfer_job(spark, store)
     return read_store(spark, f"{store}/{jobs.GRADED}").select(*GRADED_COLUMNS)
@@ -560,8 +564,9 @@ def graded_store_roundtrip(spark, folder) -> DataFrame:
 
 def account_for_readings(spark, folder) -> DataFrame:
     """Per submission, how many delivered sensor values were incomplete, not graded, without grade, repeated or uploaded."""
-    s = stages(spark, folder)
-    return jobs.account_for_readings(s.inp.logger_sheets, s.cleaned.readings, graded_store_roundtrip(spark, folder), s.cleaned.sites)
+    s, store = stages(spark, folder), _store(spark, "store")
+    graded = materialize(jobs.grade_job(spark, folder, store).select(*K, "seq"))  # what edits start from
+    return jobs.account_for_readings(s.inp.logger_sheets, s.cleaned.readings, graded, _reviewed_store(spark, folder, store), s.cleaned.sites)
 
 
 def station_standards_report(spark, folder) -> DataFrame:
@@ -574,6 +579,13 @@ def summarize_submissions(spark, folder) -> DataFrame:
     return jobs.summarize_job(spark, folder, _store(spark, "summary"))
 
 
+def summarize_all_deliveries(spark, folder) -> DataFrame:
+    """Grade sheets and CSV files into one store and summarize both; returns the daily rows."""
+    daily = jobs.deliveries_job(spark, folder, _store(spark, "store"), _store(spark, "summary"))
+    return daily.select("submission_id", "station_id", "logger_id", "parameter", "date", "n", "hours", "mean", "min", "max",
+                        "median", "delta", "grade", "moving_avg", "comment", "from_csv")
+
+
 def summarize_with_lookback_job(spark, folder) -> DataFrame:
     """The summary with look-back into earlier submissions; returns the trimmed, annotated daily rows."""
     return jobs.summarize_job(spark, folder, _store(spark, "summary"), lookback=True)

@@ -21,7 +21,7 @@ from sondeqc.operators import publish as pub
 from sondeqc.operators import stats as st
 from sondeqc.operators.readings import K
 from sondeqc.session import materialize
-from sondeqc.plans.grading import Cleaned, Graded, clean_inputs, convert_fahrenheit, grade
+from sondeqc.plans.grading import Cleaned, Graded, clean_inputs, convert_fahrenheit, grade, with_csv_files
 from sondeqc.sources.tables import Inputs
 
 READING_COLUMNS = ["submission_id", "station_id", "logger_id", "parameter", "seq", "pos", "ts", "date", "value",
@@ -253,6 +253,15 @@ class Stages:
         return st.deployment_stats(rows, self.o.zone)
 
 
+class DeliveryStages(Stages):
+    """Stages whose series hold the readings of sheets and of CSV files together."""
+
+    @cached_property
+    def cleaned(self) -> Cleaned:
+        c = convert_fahrenheit(clean_inputs(self.inp, self.o.zone), self.o.fahrenheit_submissions)
+        return with_csv_files(c, self.inp.csv_lines, self.o.zone)
+
+
 class LookbackStages(Stages):
     """Stages whose hourly and daily tables, and all that is published from them, come from stitched series.
 

@@ -15,21 +15,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PARTITION = "submission_id"
+#: CSV that keeps text as it is: quotes are doubled, outer spaces stay, an empty text is ``""``.
+EXACT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_store(df: DataFrame, path: str, partition: str = PARTITION,
                 spread=("logger_id", "parameter"), processed: DataFrame | None = None) -> None:
     """Write ``df`` partitioned by ``partition``; partitions present in ``df`` are replaced whole.
 
-    ``processed`` lists the partition values that this run dealt with. One that yields no rows is replaced too,
-    by a single row of nulls that ``read_store`` leaves out, so nothing of an earlier run stays behind.
+    ``processed`` lists the partition values that this run dealt with. Each gets a row of nulls that ``read_store``
+    leaves out, so one that yields no rows is replaced too and nothing of an earlier run stays behind.
 
     Rows are clustered by the partition column plus ``spread`` columns, so a
     large submission is written by many tasks rather than one.
     """
     if processed is not None:
-        empty = processed.select(partition).distinct().join(df.select(partition).distinct(), partition, "left_anti")
-        df = df.unionByName(empty, allowMissingColumns=True)
+        df = df.unionByName(processed.select(partition).distinct(), allowMissingColumns=True)
     keys = [partition] + [c for c in spread if c in df.columns]
     (df.repartition(*keys).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
@@ -50,9 +51,16 @@ def read_store(spark: SparkSession, path: str, schema=None, partition: str = PAR
 
 
 def export_csv(df: DataFrame, path: str, null_value: str = "NA", partition: str | None = PARTITION) -> None:
-    """CSV with a header, nulls written as ``null_value``, optionally one folder per partition value."""
-    w = (df.write.mode("overwrite").option("header", True).option("nullValue", null_value)
-         .option("emptyValue", "" if null_value != "" else '""'))
+    """CSV with a header, nulls written as ``null_value``, optionally one folder per partition value.
+
+    A text that reads like a null gets a backslash before it, and so does one that begins with a backslash. Where nulls
+    are written as nothing, an empty text is read back as null.
+    """
+    def plain(c: F.Column) -> F.Column:
+        alike = c.startswith("\\") | (c == null_value if null_value else F.lit(False))
+        return F.when(alike, F.concat(F.lit("\\"), c)).otherwise(c)
+
+    w = _texts(df, plain, partition).write.mode("overwrite").options(nullValue=null_value, emptyValue='""', **EXACT)
     if partition:
         w = w.partitionBy(partition)
     w.csv(path)
@@ -60,5 +68,11 @@ def export_csv(df: DataFrame, path: str, null_value: str = "NA", partition: str
 
 def read_csv_export(spark: SparkSession, path: str, schema, null_value: str = "NA") -> DataFrame:
     """Read an export back with the stored schema (partition column included in ``schema``)."""
-    return (spark.read.option("header", True).option("nullValue", null_value).option("basePath", path)
-            .schema(schema).csv(path))
+    held = spark.read.options(nullValue=null_value, basePath=path, multiLine=True, **EXACT).schema(schema).csv(path)
+    return _texts(held, lambda c: F.when(c.startswith("\\"), F.substr(c, F.lit(2))).otherwise(c))
+
+
+def _texts(df: DataFrame, change, partition: str | None = None) -> DataFrame:
+    """Change every text column but the partition's."""
+    return df.select([change(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) and f.name != partition else f.name
+                      for f in df.schema])

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from sondeqc.plans import jobs
 from sondeqc.plans.grading import with_units
 from sondeqc.sources.legacy import catalog_series_files
-from sondeqc.sources.store import read_store, write_store
+from sondeqc.sources.store import export_csv, read_csv_export, read_store, write_store
 
 
 def test_a_processed_submission_without_rows_loses_its_old_ones(spark, tmp_path):
@@ -37,3 +37,11 @@ def test_csv_deliveries_belong_to_one_submission_and_leave_sheet_rows_alone(spar
     counts = graded.agg(F.count("*").alias("n"), F.count_distinct("submission_id", "logger_id", "parameter", "seq").alias("keys")).first()
     assert counts.n == counts["keys"] > 0
     assert read_store(spark, f"{store}/{jobs.GRADED}").count() == 1
+
+
+def test_text_comes_back_from_csv_as_it_was(spark, tmp_path):
+    texts = ["NA", "\\\\NA", "\\", " x ", "two\nlines", 'she said "no", twice', "", None, "plain"]
+    rows = spark.createDataFrame([("01", i, t) for i, t in enumerate(texts)], "submission_id string, row_no long, comment string")
+    export_csv(rows, path := str(tmp_path / "csv"))
+    found = read_csv_export(spark, path, rows.schema)
+    assert sorted(found.select(*rows.columns).collect()) == sorted(rows.collect())
