@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ BITS = 1 << 27
 GROUP_BYTES, TALLIED = 1 << 25, 1 << 21
 #: Parts of a language whose best phrases are found before its own.
 PARTS = 64
+_COUNTED = ["lang", "phrase", "many", "group"]
 
 _BREAK = np.zeros(256, bool)
 _BREAK[[*range(10, 14), *b".,;:!?"]] = True
@@ -155,7 +157,7 @@ def _bitmap(docs: DataFrame, least: int, bits: int, groups: int) -> np.ndarray:
 
 
 def _phrases(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray, groups: int) -> Iterator[pa.RecordBatch]:
-    """Phrases in the bitmap with their counts, and the number of words as the count of the empty phrase."""
+    """Phrases in the bitmap with their groups and counts, and the number of words as the count of the empty phrase."""
     for batch in chunks(batches):
         chunk = _Chunk(batch)
         if not chunk.n:
@@ -164,10 +166,11 @@ def _phrases(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray, groups: int)
         code = texts.dictionary_encode().indices.to_numpy().astype(np.int64)
         size = int(code.max()) + 1
         every = np.bincount(chunk.lang, minlength=len(chunk.langs.dictionary))
-        yield pa.RecordBatch.from_arrays([chunk.langs.dictionary, pa.array([""] * len(every)), pa.array(every)], ["lang", "phrase", "many"])
+        yield pa.RecordBatch.from_arrays([chunk.langs.dictionary, pa.array([""] * len(every)), pa.array(every), pa.array(np.zeros(len(every), np.int64))], _COUNTED)
         keys = chunk.lang.astype(np.int64)
         for n in range(1, min(LONGEST, chunk.n) + 1):
-            held = chunk.together(n) & _held(chunk.keys(n, groups), bitmap)
+            hashed = chunk.keys(n, groups)
+            held = chunk.together(n) & _held(hashed, bitmap)
             good = held if n == 1 else held & good[:-1] & good[1:]
             # equal phrases get equal numbers: those of the words before the last, and the last
             at = np.flatnonzero(good)
@@ -176,7 +179,45 @@ def _phrases(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray, groups: int)
             keys[at] = same
             first = at[first]
             phrase = pc.binary_join_element_wise(*[texts.take(pa.array(first + i)) for i in range(n)], pa.scalar(" ", pa.large_string()))
-            yield pa.RecordBatch.from_arrays([chunk.langs.dictionary.take(pa.array(chunk.lang[first])), phrase.cast(pa.string()), pa.array(many)], ["lang", "phrase", "many"])
+            group = (hashed[first] >> _U(32)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([chunk.langs.dictionary.take(pa.array(chunk.lang[first])), phrase.cast(pa.string()), pa.array(many), pa.array(group)], _COUNTED)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray, groups: int) -> Iterator[pa.RecordBatch]:
+    """Counted phrases in a row for each group and language: sorted, a line each, and compressed, which takes a fraction of rows' bytes."""
+
+    def rows(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        found = pa.Table.from_batches(held).group_by(["group", "lang", "phrase"]).aggregate([("many", "sum")])
+        found = found.sort_by([("group", "ascending"), ("lang", "ascending"), ("phrase", "ascending")]).combine_chunks()
+        group, lang, many = found["group"].to_numpy(), found["lang"].combine_chunks(), found["many_sum"].to_numpy()
+        code = lang.dictionary_encode().indices.to_numpy()
+        cuts = np.flatnonzero((np.diff(group, prepend=-1) != 0) | (np.diff(code, prepend=-1) != 0))
+        pack, parts = zstandard.ZstdCompressor(), list(zip(cuts, [*cuts[1:], len(group)]))
+        phrase = found["phrase"].combine_chunks().cast(pa.large_string())
+        lines = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(cuts, len(group)).astype(np.int32)), phrase), pa.scalar("\n", pa.large_string()))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(group[cuts]), lang.take(pa.array(cuts)), pa.array([pack.compress(x.as_buffer()) for x in lines], pa.binary()),
+             pa.array([pack.compress(many[a:b].tobytes()) for a, b in parts], pa.binary())], ["group", "lang", "phrases", "many"])
+
+    held, size = [], 0
+    for part in _phrases(batches, bitmap, groups):
+        held.append(part)
+        size += part.num_rows
+        if size > TALLIED // 4:
+            yield rows(held)
+            held, size = [], 0
+    if held:
+        yield rows(held)
+
+
+def _merged(key: tuple, blocks: pa.Table, least: int) -> pa.Table:
+    """Phrases of one group and language that occur at least ``least`` times over all blocks."""
+    unpack = zstandard.ZstdDecompressor()
+    lines = [pc.split_pattern(pa.scalar(unpack.decompress(x), pa.large_binary()).cast(pa.large_string()), "\n").values for x in blocks["phrases"].to_pylist()]
+    many = [pa.array(np.frombuffer(unpack.decompress(x), np.int64)) for x in blocks["many"].to_pylist()]
+    found = pa.table({"phrase": pa.chunked_array(lines), "many": pa.chunked_array(many)}).group_by("phrase").aggregate([("many", "sum")])
+    found = found.filter(pc.or_(pc.greater_equal(found["many_sum"], least), pc.equal(found["phrase"], "")))
+    return pa.table({"lang": pa.array([key[1].as_py()] * len(found), pa.string()), "phrase": found["phrase"].cast(pa.string()), "many": found["many_sum"]})
 
 
 def phrase_counts(docs: DataFrame, least: int = 30, bits: int = BITS) -> DataFrame:
@@ -188,8 +229,8 @@ def phrase_counts(docs: DataFrame, least: int = 30, bits: int = BITS) -> DataFra
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     groups = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES + 16
     bitmap = _bitmap(docs, least, bits, groups)
-    found = docs.mapInArrow(partial(_phrases, bitmap=bitmap, groups=groups), "lang string, phrase string, many long")
-    return found.groupBy("lang", "phrase").agg(F.sum("many").alias("many")).where((F.col("many") >= least) | (F.col("phrase") == ""))
+    blocks = docs.mapInArrow(partial(_blocks, bitmap=bitmap, groups=groups), "group long, lang string, phrases binary, many binary")
+    return blocks.groupBy("group", "lang").applyInArrow(lambda key, table: _merged(key, table, least), "lang string, phrase string, many long")
 
 
 def _last(sizes: np.ndarray, many: np.ndarray, size: int, before: int) -> np.ndarray:
