@@ -2,8 +2,7 @@
 
 Sites, audits and checks arrive as typed-in spreadsheets: ids carry float
 residue (``.0``) or spaces, parameter codes come in any case, times are civil
-wall time. These operators normalize them; rows grading cannot use are kept
-aside with a reason by :mod:`sondeqc.operators.rejects`.
+wall time. These operators normalize them.
 """
 
 from __future__ import annotations

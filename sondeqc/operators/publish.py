@@ -14,9 +14,9 @@ from sondeqc.functions import (DEFAULT_ZONE, format_hm, format_mdy, format_ymd,
 from sondeqc.operators.readings import K
 from sondeqc.operators.stats import TEMPERATURE_PARAMETERS
 
-DEFAULT_ORG = "ODEQ"
+DEFAULT_ORG = "ORG"
 DEFAULT_PROJECT = "Continuous Water Quality"
-DEFAULT_STATION_SUFFIX = "-ORDEQ"
+DEFAULT_STATION_SUFFIX = "-ORG"
 GROUP_TYPE = "Field Set"
 
 # Daily statistics melted into results: column, result name, statistical basis, result type.

@@ -1,8 +1,8 @@
 """Named output tables, one function per table, each taking ``(spark, folder)``.
 
 ``folder`` holds the input tables (see :mod:`sondeqc.sources.tables`). Each
-function builds the table's plan from the whole input and returns it without
-running it; column names and order are the table's published layout.
+function builds the table from the whole input; column names and order are the
+table's published layout. Stages that several tables need are written on the way.
 """
 
 from __future__ import annotations

@@ -50,10 +50,6 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-#: Fixed-size lookup tables: broadcast when their row count is within the bound.
-LOOKUPS = ("qc_criteria", "parameter_info", "wq_standards")
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
