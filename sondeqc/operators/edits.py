@@ -162,6 +162,13 @@ def replace_series(readings: DataFrame, replacement: DataFrame, parameter: str =
     return keep.unionByName(replacement.select(*readings.columns))
 
 
+def changed_series(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Series of which any reading has another grade or comment in ``after``; two nulls are no change."""
+    each = [df.select(*K, "seq", "grade", "comment", F.lit(n).alias("_n")) for df, n in ((before, -1), (after, 1))]
+    left = each[0].unionByName(each[1]).groupBy(*K, "seq", "grade", "comment").agg(F.sum("_n").alias("_n"))
+    return left.where("_n <> 0").select(*K).distinct()
+
+
 def check_series_alignment(readings: DataFrame, src: str = "DO", dst: str = "DOs") -> DataFrame:
     """Per ``(submission, logger)`` with both series: lengths, first instants and the instant at dst's last position."""
     def side(p, tag):

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sondeqc.functions import DEFAULT_ZONE, is_valid_grade, utc_to_civil, valid_value
+from sondeqc.operators.percentiles import exact_percentiles
 from sondeqc.operators.readings import K
 
 TEMPERATURE_PARAMETERS = ("TEMP", "adjTEMP")
@@ -153,16 +154,10 @@ def geometric_mean_expr(v) -> F.Column:
             .when(F.count(pos) > 0, F.exp(F.avg(F.ln(pos)))))
 
 
-def percentile_columns(v) -> list:
-    arr = F.percentile(v, F.array(*[F.lit(q / 100.0) for q in PERCENTILES]))
-    return [arr, [f"p{q:02d}" for q in PERCENTILES]]
-
-
 def deployment_stats(graded: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Whole-deployment statistics per series over valid values, plus row counts and grade shares."""
     df = graded.withColumn("_v", valid_value("value", "grade")).withColumn(
         "_vd", F.when(F.col("_v").isNotNull(), F.to_date(utc_to_civil("ts", zone))))
-    arr, names = percentile_columns(F.col("_v"))
     graded_n = F.count("grade")
     s = df.groupBy(*K).agg(
         F.first("station_id", ignorenulls=True).alias("station_id"),
@@ -170,14 +165,15 @@ def deployment_stats(graded: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
         F.max(F.when(F.col("_v").isNotNull(), F.col("ts"))).alias("end_ts"),
         F.count_distinct("_vd").alias("day_count"), F.count(F.lit(1)).alias("result_count"),
         F.count("_v").alias("valid_count"), F.avg("_v").alias("mean"), geometric_mean_expr(F.col("_v")).alias("geo_mean"),
-        F.min("_v").alias("min"), F.max("_v").alias("max"), arr.alias("_p"),
+        F.min("_v").alias("min"), F.max("_v").alias("max"),
         (100 * F.try_divide(F.count_if(F.col("grade") == "A"), graded_n)).alias("pct_a"),
         (100 * F.try_divide(F.count_if(F.col("grade") == "B"), graded_n)).alias("pct_b"),
         (100 * F.try_divide(F.count_if(F.col("grade") == "E"), graded_n)).alias("pct_e"),
     )
+    s = s.join(exact_percentiles(df, K, "_v", PERCENTILES), K, "left")
     return s.select("submission_id", "station_id", "logger_id", "parameter", "start_ts", "end_ts", "day_count",
                     "result_count", "valid_count", "mean", "geo_mean", "min", "max",
-                    *[F.col("_p")[i].alias(n) for i, n in enumerate(names)], "pct_a", "pct_b", "pct_e")
+                    *[F.col("percentiles")[i].alias(f"p{q:02d}") for i, q in enumerate(PERCENTILES)], "pct_a", "pct_b", "pct_e")
 
 
 def grade_percentages(graded: DataFrame) -> DataFrame:

@@ -181,14 +181,16 @@ def with_csv_files(c: Cleaned, lines: DataFrame, zone: str = DEFAULT_ZONE, param
                    unknown=c.unknown.select(*REJECT_COLUMNS).unionByName(unclear))
 
 
-def grade(c: Cleaned, zone: str = DEFAULT_ZONE) -> Graded:
+def grade(c: Cleaned, zone: str = DEFAULT_ZONE, clocked: DataFrame | None = None) -> Graded:
     """Grade every gradable series of the cleaned inputs.
 
     If readings have a ``delivery``, ``seq`` becomes the position in the series: rows of different files have equal numbers.
+    ``clocked`` are the readings with times and positions of an earlier run over the same inputs.
     """
-    delivery = "delivery" if "delivery" in c.readings.columns else None
-    clocked = fix_logger_clock(c.readings, zone, delivery)
-    clocked = materialize(clocked.withColumn("seq", F.col("pos")) if delivery else clocked, "readings")
+    if clocked is None:
+        delivery = "delivery" if "delivery" in c.readings.columns else None
+        clocked = fix_logger_clock(c.readings, zone, delivery)
+        clocked = materialize(clocked.withColumn("seq", F.col("pos")) if delivery else clocked, "readings")
     roles = label_audit_roles(c.audits, zone)
     listed = list_series(c.audits, clocked)
     # one row per audit, but found by sorting every reading: written once, since the

@@ -6,6 +6,9 @@
 * ``transfer_job``: oxygen grades copied to the saturation series in the store.
 * ``summarize_job``: statistics and publication tables, plus CSV summaries.
 * ``deliveries_job``: readings of sheets and of CSV files graded and summarized together.
+* ``resummarize_job``: the summary brought up to date after edits, for the submissions that they touch.
+* ``criteria_trial_job``: which grades other criteria would change.
+* ``drift_job``: series adjusted by what field audits show.
 * ``grade_version``, ``edit_version``: grading and reviewer rules for a store whose tables change together.
 * ``upload_job``: the exchange upload files and the rejected duplicates.
 * ``legacy_job``: a legacy folder of CSV files per series -> readings, audits and missing files in the store.
@@ -26,9 +29,11 @@ from pyspark.sql import functions as F
 
 from sondeqc.operators import edits as ed
 from sondeqc.operators import publish as pub
+from sondeqc.operators.clean import collapse_criteria
+from sondeqc.operators.drift import DRIFT_COLUMNS, correct_sensor_drift
 from sondeqc.operators.readings import K, detect_clock_change
-from sondeqc.plans.grading import GRADED_AUDIT_COLUMNS, GRADED_COLUMNS, csv_cleaned, grade
-from sondeqc.plans.stages import DeliveryStages, LookbackStages, Options, Stages
+from sondeqc.plans.grading import GRADED_AUDIT_COLUMNS, GRADED_COLUMNS, clean_inputs, csv_cleaned, grade
+from sondeqc.plans.stages import DeliveryStages, LookbackStages, Options, ReviewedStages, Stages
 from sondeqc.functions import zone_label
 from sondeqc.session import materialize
 from sondeqc.sources.database import load_tables
@@ -235,7 +240,27 @@ def deliveries_job(spark: SparkSession, folder: str, store: str, out: str, optio
     return _write_summary(spark, s, out).join(files, K, "left").withColumn("from_csv", F.coalesce("from_csv", F.lit(False)))
 
 
-def _write_summary(spark: SparkSession, s: Stages, out: str, lookback: bool = False) -> DataFrame:
+def summarize_reviewed(spark: SparkSession, base: Stages, reviewed: DataFrame, out: str) -> DataFrame:
+    """The look-back summary of readings that are already reviewed."""
+    return _write_summary(spark, ReviewedStages(base, reviewed), out, lookback=True)
+
+
+def resummarize_job(spark: SparkSession, base: Stages, before: DataFrame, after: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Bring the look-back summary in ``out`` up to date, made when readings were ``before``, now that they are ``after``.
+
+    Only submissions are summarized again of which a series changed or looks back on one that did; all that ``out`` holds of
+    them is replaced. Returns the daily rows of all submissions and the series that are affected.
+    """
+    s = ReviewedStages(base, after)
+    changed = ed.changed_series(before, after).select(*[F.col(c).alias(f"used_{c}") for c in K])
+    affected = materialize(s.depends_on.join(changed, [f"used_{c}" for c in K], "left_semi").select(*K).distinct(), "affected")
+    again = ReviewedStages(base, after, affected.select("submission_id").distinct())
+    again.related = s.related
+    return _write_summary(spark, again, out, lookback=True, processed=again.submissions), affected
+
+
+def _write_summary(spark: SparkSession, s: Stages, out: str, lookback: bool = False, processed: DataFrame | None = None) -> DataFrame:
+    processed = _delivered(s.inp) if processed is None else processed
     daily = s.annotated if lookback else s.summary
     deployments = s.lookback_deployments if lookback else s.deployments
     tables = {
@@ -249,12 +274,12 @@ def _write_summary(spark: SparkSession, s: Stages, out: str, lookback: bool = Fa
         "audit_results": s.audit_results.select(*pub.AUDIT_RESULT_COLUMNS, "submission_id").distinct(),
     }
     for name, df in tables.items():
-        write_store(df, _path(out, name), processed=_delivered(s.inp))
+        write_store(df, _path(out, name), processed=processed)
     export_csv(read_store(spark, _path(out, "daily")), _path(out, "csv/daily"))
     export_csv(read_store(spark, _path(out, "deployments")), _path(out, "csv/deployments"))
     counts = s.screen.groupBy("submission_id").agg(F.count_if("sufficient").alias("valid_series"),
                                                    F.count_if(~F.col("sufficient")).alias("invalid_series"))
-    write_store(counts, _path(out, "series_counts"), spread=(), processed=_delivered(s.inp))
+    write_store(counts, _path(out, "series_counts"), spread=(), processed=processed)
     snapshot_lookups(s.screen, s.inp.qc_criteria, s.inp.parameter_info, out)
     cols = (["submission_id", "station_id", "logger_id", "parameter", "date", "mean", "min", "max", "grade",
              "moving_avg", "comment", "has_history"] if lookback else
@@ -266,6 +291,37 @@ def _write_summary(spark: SparkSession, s: Stages, out: str, lookback: bool = Fa
 UPLOAD_FILES = ("continuous", "continuous_rejected", "deployment", "audit", "daily")
 
 
+def criteria_trial_job(inp: Inputs, out: str, factor: float = 0.5, options: Options | None = None) -> DataFrame:
+    """Which grades would change if audit and check limits were multiplied by ``factor``; no graded store is touched.
+
+    Writes both criteria tables and the result to ``out``. Returns the readings and loggers of each submission and parameter
+    with each pair of an old and a new grade; ``none`` stands for no grade.
+    """
+    o = options or Options()
+    limits = ["prec_A", "prec_B", "acc_A", "acc_B"]
+    criteria = {"present": inp.qc_criteria, "tried": inp.qc_criteria.withColumns({c: F.col(c) * F.lit(factor) for c in limits})}
+    for name, df in criteria.items():
+        df.write.parquet(_path(out, f"criteria_{name}"))
+    now = clean_inputs(inp, o.zone)
+    old = grade(now, o.zone)
+    new = grade(replace(now, criteria=collapse_criteria(criteria["tried"])), o.zone, old.clocked)
+    pairs = old.graded.select(*K, "pos", F.coalesce("grade", F.lit("none")).alias("old_grade")).join(
+        new.graded.select(*K, "pos", F.coalesce("grade", F.lit("none")).alias("new_grade")), [*K, "pos"])
+    both = ["submission_id", "parameter", "old_grade", "new_grade"]
+    counts = (pairs.groupBy(*both, "logger_id").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy(*both).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("loggers")))
+    counts.write.parquet(path := _path(out, "grade_changes"))
+    return inp.qc_criteria.sparkSession.read.schema(counts.schema).parquet(path)
+
+
+def drift_job(spark: SparkSession, store: str) -> DataFrame:
+    """Write the drift-adjusted companions of the store's series beside them; returns the stored rows."""
+    adjusted = correct_sensor_drift(read_store(spark, _path(store, GRADED)), read_store(spark, _path(store, GRADED_AUDITS)))
+    everything = read_store(spark, _path(store, GRADED)).select("submission_id")
+    write_store(adjusted, path := _path(store, "adjusted"), processed=everything)
+    return read_store(spark, path, adjusted.schema).select(*DRIFT_COLUMNS)
+
+
 def upload_job(spark: SparkSession, folder: str, out: str, options: Options | None = None) -> DataFrame:
     """Write the four upload files and the rejected duplicates as CSV; returns rows per file."""
     s = Stages(load_inputs(spark, folder), options)

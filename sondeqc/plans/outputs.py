@@ -14,6 +14,7 @@ from sondeqc.operators import anomalies as an
 from sondeqc.operators import edits as ed
 from sondeqc.operators import history as hi
 from sondeqc.operators import publish as pub
+from sondeqc.operators import records as rc
 from sondeqc.operators import review as rv
 from sondeqc.operators import stats as st
 from sondeqc.operators.checks import worst_check_per_reading
@@ -591,6 +592,39 @@ def summarize_with_lookback_job(spark, folder) -> DataFrame:
     return jobs.summarize_job(spark, folder, _store(spark, "summary"), lookback=True)
 
 
+def resummarize_after_edits(spark, folder) -> DataFrame:
+    """Summarize, apply reviewers' rules, and summarize again what they touch; returns all daily rows, ``affected`` or not."""
+    s, out = stages(spark, folder), _store(spark, "summary")
+    jobs.summarize_reviewed(spark, s, s.unedited, out)
+    daily, affected = jobs.resummarize_job(spark, s, s.unedited, s.reviewed, out)
+    marks = affected.withColumn("affected", F.lit(True))
+    return daily.join(marks, K, "left").select(*daily.columns, F.coalesce("affected", F.lit(False)).alias("affected"))
+
+
+def try_new_criteria(spark, folder) -> DataFrame:
+    """Readings per submission, parameter, present grade and grade under limits half as wide."""
+    return jobs.criteria_trial_job(load_inputs(spark, folder), _store(spark, "criteria_trial"))
+
+
+def correct_sensor_drift(spark, folder) -> DataFrame:
+    """Readings of the reviewed store moved by what the audits around them show."""
+    store = _store(spark, "store")
+    jobs.grade_job(spark, folder, store)
+    _reviewed_store(spark, folder, store)
+    return jobs.drift_job(spark, store)
+
+
+def merge_station_record(spark, folder) -> DataFrame:
+    """One hourly record per station and parameter from all loggers and submissions."""
+    return rc.merge_station_record(stages(spark, folder).hourly)
+
+
+def derive_anomaly_limits(spark, folder) -> DataFrame:
+    """Each parameter's daily anomaly limits as its well-graded days suggest them."""
+    s = stages(spark, folder)
+    return rc.derive_anomaly_limits(s.summary, s.cleaned.criteria)
+
+
 def load_wq_database(spark, folder) -> DataFrame:
     """Load activities, groups, junction rows and results into target tables; rows appended per target."""
     targets = ParquetTargets(spark, _store(spark, "database"))

@@ -100,7 +100,15 @@ class Stages:
     @cached_property
     def transferred(self) -> DataFrame:
         """The destination oxygen series after grades were copied from the source series."""
-        return ed.transfer_grades(self.edited.select(*READING_COLUMNS), self.o.oxygen_src, self.o.oxygen_dst)
+        return self._transfer(self.edited)
+
+    def _transfer(self, readings: DataFrame) -> DataFrame:
+        return ed.transfer_grades(readings.select(*READING_COLUMNS), self.o.oxygen_src, self.o.oxygen_dst)
+
+    @cached_property
+    def unedited(self) -> DataFrame:
+        """Graded readings after the oxygen-grade transfer alone, as they are until a reviewer's rules arrive."""
+        return self._keep(ed.replace_series(self.graded.select(*READING_COLUMNS), self._transfer(self.graded), self.o.oxygen_dst))
 
     @cached_property
     def reviewed(self) -> DataFrame:
@@ -280,3 +288,34 @@ class LookbackStages(Stages):
     def summary(self) -> DataFrame:
         moving = ["moving_avg", "window_start", "window_end"]
         return st.daily_summary(self.annotated.drop(*moving), self.annotated.select(*K, "date", *moving), self.cleaned.sites)
+
+
+class ReviewedStages(LookbackStages):
+    """The look-back summary of readings that are already reviewed, for some submissions or for all.
+
+    Series of other submissions still serve as history.
+    """
+
+    def __init__(self, base: Stages, reviewed: DataFrame, submissions: DataFrame | None = None):
+        super().__init__(base.inp, base.o)
+        self.cleaned, self.edited_audits, self.reviewed = base.cleaned, base.edited_audits, reviewed
+        self.submissions = submissions
+
+    @cached_property
+    def screen(self) -> DataFrame:
+        mine = self.reviewed
+        if self.submissions is not None:
+            mine = mine.join(self.submissions, "submission_id", "left_semi")
+        return self._keep(st.sufficient_series(mine))
+
+    @cached_property
+    def related(self) -> DataFrame:
+        return self._keep(super().related)
+
+    @cached_property
+    def depends_on(self) -> DataFrame:
+        """Each series with every series whose readings its statistics use (``used_*``), itself included."""
+        used = {c: f"used_{c}" for c in K}
+        itself = self.reviewed.select(*K).distinct().select(*K, *[F.col(c).alias(u) for c, u in used.items()])
+        return itself.unionByName(self.related.select(*K, F.col("related_submission_id").alias("used_submission_id"),
+                                                      F.col("related_logger_id").alias("used_logger_id"), F.col("parameter").alias("used_parameter")))
