@@ -20,6 +20,11 @@ from sondeqc.llm.words import _LOW_BYTES, Words, chunks, mix, words
 
 #: Documents that train the scorer, about; the labels' accuracies come from all documents.
 TRAINING_DOCUMENTS = 5_000
+#: Documents without a note train the scorer by what the labellers say. The more notes there are, the fewer of them it
+#: takes: from this many notes on a tenth of the sample, without notes all of it.
+MANY_NOTES = 1_000
+#: How often a labeller is taken to be right until overlaps say otherwise. At 0.9, a lone sign of a rare kind of bad text is a toss-up.
+TRUST = 0.95
 _BITS = 17
 _PASSES, _RATE = 40, 60.0
 _TEXTS = 256  # read at once in training
@@ -91,10 +96,10 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tup
 
     ``patterns`` has a row for each combination of votes that occurs (1, 0 or -1 for none), ``counts`` how often.
     A labeller is right in ``accuracy`` of the cases where it votes, whatever the others say. Only documents with
-    several votes tell how far to trust one. The estimates start at 0.9 and are drawn towards it as if ten
-    documents had said so.
+    several votes tell how far to trust one. The estimates start at ``TRUST`` and are drawn towards it as
+    if ten documents had said so.
     """
-    accuracy, bad = np.full(patterns.shape[1], 0.9), 0.2
+    accuracy, bad = np.full(patterns.shape[1], TRUST), 0.2
     posterior = np.full(len(patterns), bad)
     for _ in range(rounds):
         odds = np.log(accuracy / (1 - accuracy))
@@ -102,7 +107,7 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tup
         posterior = 1 / (1 + np.exp(-score))
         right = np.where(patterns == 1, posterior[:, None], 1 - posterior[:, None])
         voted = (patterns >= 0) * (counts * ((patterns >= 0).sum(axis=1) > 1))[:, None]
-        accuracy = np.clip(((right * voted).sum(axis=0) + 9) / (voted.sum(axis=0) + 10), 0.5, 0.999)
+        accuracy = np.clip(((right * voted).sum(axis=0) + 10 * TRUST) / (voted.sum(axis=0) + 10), 0.5, 0.999)
         heard = counts * (patterns >= 0).any(axis=1)
         bad = np.clip(((posterior * heard).sum() + 2) / (heard.sum() + 10), 0.001, 0.999)
     return accuracy, posterior
@@ -141,7 +146,8 @@ def fit(texts: pa.Array, targets: np.ndarray) -> Scorer:
     """Logistic regression of each row of ``targets`` (NaN for unknown) on counts of hashed features.
 
     Steps are scaled by how unevenly a feature falls to good and bad texts of the sample, so that the many words
-    of a single text can't learn it by heart.
+    of a single text can't learn it by heart. The result is the mean over the later half of the passes: uncertain
+    labels keep pulling both ways, and where the last pass ends is chance.
     """
     scorer = Scorer(np.zeros((len(targets), 1 << _BITS)), np.zeros(len(targets)))
     row, name, value = [], [], []
@@ -165,6 +171,7 @@ def fit(texts: pa.Array, targets: np.ndarray) -> Scorer:
         bad, all_ = np.bincount(name, chance, len(names)), np.bincount(name, counted, len(names))
         uneven = np.log((bad + 1) / (all_ * target[known].mean() + 1)) ** 2
         weights, constant = np.zeros(len(names)), 0.0
+        mean, mean_constant = np.zeros(len(names)), 0.0
         for turn in range(_PASSES):
             rate = _RATE / (1 + turn / 10)
             for some in np.array_split(draw.permutation(known), len(known) // 256 + 1):
@@ -175,7 +182,10 @@ def fit(texts: pa.Array, targets: np.ndarray) -> Scorer:
                 error = (1 / (1 + np.exp(-np.clip(score, -50, 50))) - target[some]) / max(1, len(some))
                 weights -= rate * np.bincount(name[at], error[which] * value[at], len(names)) * uneven
                 constant -= rate * error.sum()
-        scorer.weights[a, names], scorer.constant[a] = weights, constant
+            if turn >= _PASSES // 2:
+                mean += weights / (_PASSES - _PASSES // 2)
+                mean_constant += constant / (_PASSES - _PASSES // 2)
+        scorer.weights[a, names], scorer.constant[a] = mean, mean_constant
     return scorer
 
 
@@ -194,14 +204,14 @@ def train(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCUMENTS) ->
         values = one[group].to_numpy()
         chance = estimate(values, one["count"].to_numpy())[1]
         posterior[aspect] = {tuple(v): c if max(v) >= 0 else np.nan for v, c in zip(values.tolist(), chance)}
-    # notes say of a text that it is good, which no other labeller does, so documents with notes come first
+    # notes are the surest labels, so documents with notes come first, but they never crowd out all others
+    has_note = (patterns[["noted_poor", "noted_abusive"]] >= 0).any(axis=1)
+    n_noted, n_other = int(patterns["count"][has_note].sum()), int(patterns["count"][~has_note].sum())
+    others = size * (1 - 0.9 * min(1.0, n_noted / MANY_NOTES))
     noted = labels.where("quality is not null or toxic is not null").select(F.col("doc_id").cast("long")).distinct()
-    enough = noted.count()
-    share = min(1.0, size / enough) if enough else min(1.0, size / max(1, int(patterns["count"].sum())))
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < F.lit(share * 1_000_003)
-    sample = docs.where(drawn)
-    if enough:
-        sample = sample.join(noted, "doc_id", "left_semi")
+    drawn = lambda wanted, of: F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < F.lit(min(1.0, wanted / max(1, of)) * 1_000_003)
+    sample = docs.where(drawn(size - others, n_noted)).join(noted, "doc_id", "left_semi").unionByName(
+        docs.where(drawn(others, n_other)).join(noted, "doc_id", "left_anti"))
     rows = label_votes(sample, labels).join(sample, "doc_id").orderBy("doc_id").toArrow()
     targets = np.array([[posterior[a][tuple(v)] for v in zip(*(rows.column(n).to_pylist() for n in group))] for a, group in ASPECTS.items()], float)
     texts = rows.column("text").combine_chunks() if rows.num_rows else pa.array([], pa.string())

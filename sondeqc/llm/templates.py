@@ -92,7 +92,7 @@ def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             before, line = hashes[i], np.frombuffer(tokens[i].as_py(), np.uint32)
             if leaves[i] != leaf_now:
                 leaf_now, names, heads = leaves[i], [], np.zeros((0, len(line)), np.uint32)
-            if len(line) * (1 - ALIKE) < 1:
+            if (len(line) - 1) / max(1, len(line)) < ALIKE:
                 continue
             same = (heads[: len(names)] == line).mean(axis=1) if names else np.zeros(1)
             best = int(same.argmax())
@@ -158,9 +158,10 @@ def without_recurring_lines(docs: DataFrame) -> DataFrame:
             new = {"text": pa.array(texts, pa.string()), "lines_removed": pa.array(counts, pa.int64())}
             yield pa.RecordBatch.from_arrays([new.get(n, c) for n, c in zip(batch.schema.names, batch.columns)], batch.schema.names)
 
-    gone = recurring_lines(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("line").alias("lines_removed"))
+    gone = recurring_lines(docs).groupBy("doc_id").agg(F.collect_list("line").alias("lines_removed"))
     own = [F.col(c).cast("string").alias(c) if c == "text" else F.col(c) for c in docs.columns if c != "lines_removed"]
-    both = docs.select(own).join(gone, F.col("doc_id") == F.col("_id"), "left").drop("_id")
+    kept = docs.select(own)
+    both = kept.join(gone, "doc_id", "left").select(*[f"`{c}`" for c in kept.columns], "lines_removed")
     schema = ", ".join(f"`{f.name}` {'long' if f.name == 'lines_removed' else f.dataType.simpleString()}" for f in both.schema)
     return both.mapInArrow(run, schema)
 

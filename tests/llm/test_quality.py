@@ -37,8 +37,9 @@ def test_rejects_poor_and_abusive_texts_that_carry_no_note(spark, corpus):
     assert len(kept & good) > 0.99 * len(good)
     assert len(kept & set(range(900)) - good) < 10
     assert {2000, 2001} <= kept
-    alone = {r.doc_id for r in good_documents(docs, labels.limit(0)).collect()}
-    assert len(alone & good) > 0.99 * len(good) and len(alone) < 850
+    for few in (0, 8):  # a handful of notes, all of good documents, doesn't silence the other labellers
+        left = {r.doc_id for r in good_documents(docs, labels.where("quality = 1 and toxic = 0").limit(few)).collect()}
+        assert len(left & good) > 0.99 * len(good) and len(left & set(range(900)) - good) < 50
 
 
 def test_empty_table(spark, corpus):

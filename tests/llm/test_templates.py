@@ -64,3 +64,10 @@ def test_a_refrain_within_one_document_stays(corpus):
 
 def test_empty_table(corpus):
     assert without_recurring_lines(corpus([])).count() == 0
+
+
+def test_lines_of_five_words_share_a_template_if_four_agree(corpus):
+    rows = [(i, "\n".join([*prose(i), f"Sent by our friend {'abcdefghijklmnopq'[i]}son"])) for i in range(DOCUMENTS + 5)]
+    docs = corpus(rows).selectExpr("*", "'own' as _id")
+    kept = without_recurring_lines(docs).collect()
+    assert all(r.lines_removed == 1 and r.text.split("\n") == prose(r.doc_id) and r._id == "own" for r in kept) and len(kept) == len(rows)
