@@ -84,3 +84,10 @@ def test_probe_of_series_without_readings_gets_nulls(spark):
     row = neighbors(r, probes, "pid", "t").first()
     assert row.prev_le is None and row.next_ge is None
     assert neighbors(r, probes, "pid", "t").where(F.col("pid") == "1").count() == 1
+
+
+def test_ends_of_stretches_are_found_without_sorting(spark, capsys):
+    schema = T.StructType(K_FIELDS + [T.StructField("pid", T.LongType()), T.StructField("t", T.TimestampNTZType())])
+    neighbors(readings_df(spark, [at(10, 0)]), spark.createDataFrame([(*KEY, 1, at(10, 0))], schema), "pid", "t").explain()
+    assert "functions=[min(" in (plan := capsys.readouterr().out)
+    assert not [line for line in plan.splitlines() if "SortAggregate" in line and "min(" in line]

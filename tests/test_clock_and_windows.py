@@ -56,6 +56,12 @@ def test_each_delivery_has_its_own_offset(spark):
     assert [r.first_at_ts for r in found] == [True, True, False]
 
 
+def test_clock_changes_are_sought_by_stretch_not_by_reading(spark, capsys):
+    fix_logger_clock(_wall(spark, [datetime(2024, 6, 1)])).explain(True)
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert plan.index("row_number") < plan.index("exists(")  # a plan lists its last step first
+
+
 def test_zone_labels_ignore_the_session_zone(spark):
     df = spark.createDataFrame([(datetime(2024, 1, 15, 12),), (datetime(2024, 7, 15, 12),), (None,)],
                                "ts timestamp_ntz")
