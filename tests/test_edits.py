@@ -33,6 +33,11 @@ def test_later_rules_win_separately_for_grade_and_comment(spark):
     assert [out[i].rule_seq for i in range(6)] == [1, 4, 2, 2, 2, 3]
 
 
+def test_readings_meet_their_rules_in_one_join(spark, capsys):
+    ed.apply_grade_rules(_readings(spark), spark.createDataFrame([], RULE)).explain()
+    assert capsys.readouterr().out.count("Join") == 1
+
+
 def test_rule_kinds(spark):
     rules = spark.createDataFrame([
         (1, "S", "ST", "L", "TEMP", datetime(2024, 6, 1, 0), datetime(2024, 6, 1, 3), None, None, "C", None),
