@@ -72,3 +72,9 @@ def test_spreading_keeps_every_reading(spark):
                         check_anchors(_checks(spark, [(3, "A")])))
     assert out.count() == r.count()
     assert out.where(F.col("audit_grade").isNull() | F.col("check_grade").isNull()).count() == 0
+
+
+def test_readings_are_not_sorted_to_find_their_grades(spark):
+    out = spread_grades(_readings(spark), audit_anchors(_audits(spark, [(2, "A"), (5, "B")])), check_anchors(_checks(spark, [(3, "A")])))
+    plan = out._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("ShuffledHashJoin") == 1 and "SortMergeJoin" not in plan

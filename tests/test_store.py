@@ -45,3 +45,11 @@ def test_text_comes_back_from_csv_as_it_was(spark, tmp_path):
     export_csv(rows, path := str(tmp_path / "csv"))
     found = read_csv_export(spark, path, rows.schema)
     assert sorted(found.select(*rows.columns).collect()) == sorted(rows.collect())
+
+
+def test_a_column_that_is_always_filled_spares_reading_the_others(spark, tmp_path):
+    rows = spark.createDataFrame([("1", "TEMP", 1.0), ("1", "TEMP", None)], "submission_id string, parameter string, value double")
+    write_store(rows, path := str(tmp_path), processed=spark.createDataFrame([("1",), ("2",)], "submission_id string"))
+    held = read_store(spark, path, filled="parameter")
+    assert held.count() == 2
+    assert "value" not in held.select("submission_id")._jdf.queryExecution().optimizedPlan().toString().splitlines()[1]
