@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sondeqc.sources.store import PARTITION
+from sondeqc.sources.store import PARTITION, together
 
 #: The list of versions: since switch ``number``, the rows of a submission in a table are those of ``version``.
 SWITCHES = "submission_id string, table_name string, version string, number long"
@@ -24,8 +24,7 @@ _LIST = "versions"
 
 def write_version(df: DataFrame, store: str, name: str, version: str) -> None:
     """Write rows of the table ``name`` under a version, unseen by readers until :func:`switch`."""
-    spread = [c for c in ("logger_id", "parameter") if c in df.columns]
-    df.repartition(PARTITION, *spread).write.partitionBy(PARTITION).parquet(f"{store}/{name}/version={version}")
+    together(df).write.partitionBy(PARTITION).parquet(f"{store}/{name}/version={version}")
 
 
 def switch(store: str, names: list[str], version: str, submissions: DataFrame) -> None:

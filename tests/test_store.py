@@ -53,3 +53,10 @@ def test_a_column_that_is_always_filled_spares_reading_the_others(spark, tmp_pat
     held = read_store(spark, path, filled="parameter")
     assert held.count() == 2
     assert "value" not in held.select("submission_id")._jdf.queryExecution().optimizedPlan().toString().splitlines()[1]
+
+
+def test_a_submission_is_not_scattered_over_many_files(spark, tmp_path):
+    rows = spark.range(4000).selectExpr("cast(id % 20 as string) submission_id", "cast(id % 77 as string) logger_id", "'TEMP' parameter", "id seq")
+    write_store(rows, str(tmp_path / "store"))
+    assert len(list(tmp_path.glob("store/submission_id=*/part-*.parquet"))) == 20
+    assert read_store(spark, str(tmp_path / "store")).count() == 4000
