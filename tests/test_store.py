@@ -2,8 +2,10 @@ from pyspark.sql import functions as F
 
 from sondeqc.plans import jobs
 from sondeqc.plans.grading import with_units
+from sondeqc.plans.stages import Stages
 from sondeqc.sources.legacy import catalog_series_files
 from sondeqc.sources.store import export_csv, read_csv_export, read_store, write_store
+from sondeqc.sources.tables import load_inputs
 
 
 def test_a_processed_submission_without_rows_loses_its_old_ones(spark, tmp_path):
@@ -60,3 +62,9 @@ def test_a_submission_is_not_scattered_over_many_files(spark, tmp_path):
     write_store(rows, str(tmp_path / "store"))
     assert len(list(tmp_path.glob("store/submission_id=*/part-*.parquet"))) == 20
     assert read_store(spark, str(tmp_path / "store")).count() == 4000
+
+
+def test_audits_are_edited_once_for_all_tables_built_from_them(spark, data_dir):
+    s = Stages(load_inputs(spark, f"{data_dir}/sf0.001"))
+    assert "Join" not in s.edited_audits._jdf.queryExecution().optimizedPlan().toString()
+    assert s.edited_audits.count() > 0
